@@ -17,6 +17,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
@@ -68,10 +69,9 @@ def zero_filled_stats(cells: DataFrame, n: int) -> DataFrame:
     )
 
 
-def gene_variance(logged: DataFrame) -> DataFrame:
-    """Sample variance of each gene's log2 values, samples without a value counting 0."""
-    n = sample_count(logged)
-    return zero_filled_stats(log_cells(logged), n).select("gene_id", "variance", "observed_samples")
+def gene_variance(cells: DataFrame, n: int) -> DataFrame:
+    """Sample variance of each gene over n samples, samples without a value counting 0."""
+    return zero_filled_stats(cells, n).select("gene_id", "variance", "observed_samples")
 
 
 def top_variable_genes(variances: DataFrame, k: int = PCA_GENES) -> DataFrame:
@@ -117,19 +117,19 @@ def grid_cells(vectors: DataFrame, genes: list[str], value_name: str = "value")
     )
 
 
-def pivot_matrix(logged: DataFrame, genes: DataFrame) -> DataFrame:
-    """Dense samples-by-genes cells of mean log2 values for the selected genes, zeros filled."""
+def pivot_matrix(cells: DataFrame, genes: DataFrame) -> DataFrame:
+    """Dense samples-by-genes cells of mean values for the selected genes, zeros filled."""
     gene_ids = _selected(genes)
-    samples = logged.select("sample_id").distinct()
-    vectors = sample_vectors(log_cells(logged), samples, gene_ids)
+    samples = cells.select("sample_id").distinct()
+    vectors = sample_vectors(cells, samples, gene_ids)
     positioned = ordered_positions(vectors, column_order("sample_id"), "row_pos")
     return grid_cells(positioned, gene_ids).select("sample_id", "gene_id", "value", "row_pos", "col_pos")
 
 
-def heatmap_matrix(logged: DataFrame, labels: DataFrame, top: DataFrame) -> DataFrame:
-    """Unscaled log2 cells of the top genes for every cohort sample; rows by label, columns by id."""
+def heatmap_matrix(cells: DataFrame, labels: DataFrame, top: DataFrame) -> DataFrame:
+    """Unscaled cells of the top genes for every cohort sample; rows by label, columns by id."""
     gene_ids = _selected(top)
-    vectors = sample_vectors(log_cells(logged), labels.select("sample_id", "response_label"), gene_ids)
+    vectors = sample_vectors(cells, labels.select("sample_id", "response_label"), gene_ids)
     positioned = ordered_positions(vectors, column_order("response_label", "sample_id"), "row_pos")
     return grid_cells(positioned, gene_ids).select(
         "sample_id", "response_label", "gene_id", "value", "row_pos", "col_pos"
@@ -164,7 +164,7 @@ def standardized_matrix(cells: DataFrame, samples: DataFrame, genes: DataFrame,
     }
     means = [float(stats.get(g, (0.0, 0.0))[0]) for g in gene_ids]
     sds = [float(np.sqrt(max(stats.get(g, (0.0, 0.0))[1], 0.0))) for g in gene_ids]
-    vectors = sample_vectors(cells, samples, gene_ids)
+    vectors = sample_vectors(cells, samples, gene_ids).persist(StorageLevel.MEMORY_AND_DISK)
     mean_arr = F.array(*[F.lit(x) for x in means])
     sd_arr = F.array(*[F.lit(x) for x in sds])
     z = F.zip_with(
@@ -188,7 +188,6 @@ class PcaResult:
 
 def principal_components(matrix: StandardizedMatrix, components: int = 2) -> PcaResult | None:
     """Sample scores on the leading components; None with fewer than two samples or genes."""
-    spark = matrix.rows.sparkSession
     k = len(matrix.genes)
     if matrix.n_samples < 2 or k < 2:
         return None
@@ -206,7 +205,6 @@ def principal_components(matrix: StandardizedMatrix, components: int = 2) -> Pca
     scores = model.transform(features).select(
         "sample_id", F.zip_with(vector_to_array("scores"), sign_arr, lambda a, s: a * s).alias("scores")
     )
-    del spark
     return PcaResult(scores, explained)
 
 

@@ -52,14 +52,15 @@ def workbook_sheet_check(rules: DataFrame, cells: DataFrame) -> DataFrame:
     r = rules.select(
         F.col("accession").alias("_acc"), F.col("sheet_name").alias("_sheet"), F.col("gene_column").alias("_gene_col")
     )
-    in_sheet = F.col("sheet") == F.col("_sheet")
+    in_sheet = F.coalesce(F.col("sheet") == F.col("_sheet"), F.lit(False))
+    is_gene_header = F.coalesce(F.col("text_value") == F.col("_gene_col"), F.lit(False))
     per_file = (
         cells.select("accession", "source_file", "sheet", "row_idx", "text_value")
         .join(r, F.col("accession") == F.col("_acc"))
         .groupBy("accession", "source_file")
         .agg(
             F.bool_or(in_sheet).alias("has_sheet"),
-            F.bool_or(in_sheet & (F.col("row_idx") == 0) & (F.col("text_value") == F.col("_gene_col"))).alias(
+            F.bool_or(in_sheet & (F.col("row_idx") == 0) & is_gene_header).alias(
                 "has_gene_column"
             ),
         )
@@ -97,10 +98,11 @@ def matrix_headers(rules: DataFrame, cells: DataFrame) -> DataFrame:
 
 
 def matrix_rows(rules: DataFrame, cells: DataFrame) -> DataFrame:
-    """Data rows of the configured sheets, each with its cells gathered by column.
+    """Data rows of the configured sheets, each with its cells in a map by column.
 
-    Identical repeated cell rows count once. The result is hash-partitioned by
-    (accession, source_file), which the join to the file headers reuses.
+    Cells are hash-partitioned once by (accession, source_file); the removal of
+    identical repeated cells and the gathering per row both reuse that
+    partitioning, and so does the join to the file headers.
     """
     data = _rule_sheet_cells(
         rules,
@@ -110,21 +112,18 @@ def matrix_rows(rules: DataFrame, cells: DataFrame) -> DataFrame:
     )
     return (
         data.repartition("accession", "source_file")
+        .dropDuplicates(["accession", "source_file", "row_idx", "col_idx"])
         .groupBy("accession", "source_file", "row_idx")
         .agg(
-            F.array_distinct(
-                F.collect_list(F.struct("col_idx", "num_value", "text_value"))
+            F.map_from_entries(
+                F.collect_list(F.struct("col_idx", F.struct("num_value", "text_value")))
             ).alias("cells")
         )
     )
 
 
-def _cell_at(cells_col: str, col_idx) -> F.Column:
-    return F.get(F.filter(F.col(cells_col), lambda c: c["col_idx"] == col_idx), 0)
-
-
 def long_cells(rules: DataFrame, cells: DataFrame) -> DataFrame:
-    """The long grid with the raw cell carried along (``cell_present``, ``num_value``, ``text_value``)."""
+    """The long grid with the raw cell carried along (``cell_present``, ``num_value``, ``raw_text``)."""
     rows = matrix_rows(rules, cells)
     headers = matrix_headers(rules, cells)
     joined = rows.join(headers, ["accession", "source_file"])
@@ -133,10 +132,10 @@ def long_cells(rules: DataFrame, cells: DataFrame) -> DataFrame:
         "source_file",
         "row_idx",
         "cells",
-        normalize_text(_cell_at("cells", F.col("gene_col"))["text_value"]).alias("gene_id"),
+        normalize_text(F.element_at("cells", F.col("gene_col"))["text_value"]).alias("gene_id"),
         F.explode("sample_cols").alias("sc"),
     )
-    cell = _cell_at("cells", F.col("sc.col_idx"))
+    cell = F.element_at("cells", F.col("sc.col_idx"))
     return with_gene.select(
         F.col("accession").alias("dataset_accession"),
         "source_file",
@@ -163,7 +162,11 @@ def matrix_keys(rules: DataFrame, cells: DataFrame) -> DataFrame:
     is exactly when the long form holds rows with that key. Computed from the
     small header rows and a file-level presence check, not from the long grid.
     """
-    rows = matrix_rows(rules, cells).select("accession", "source_file").distinct()
+    rows = (
+        _rule_sheet_cells(rules, cells.select("accession", "source_file", "sheet", "row_idx").filter(F.col("row_idx") >= 1))
+        .select("accession", "source_file")
+        .distinct()
+    )
     headers = matrix_headers(rules, cells)
     return (
         headers.join(rows, ["accession", "source_file"], "left_semi")
@@ -203,7 +206,7 @@ def duplicate_gene_rows(rules: DataFrame, cells: DataFrame) -> DataFrame:
         "accession",
         "source_file",
         "row_idx",
-        normalize_text(_cell_at("cells", F.col("gene_col"))["text_value"]).alias("gene_id"),
+        normalize_text(F.element_at("cells", F.col("gene_col"))["text_value"]).alias("gene_id"),
     ).filter(F.col("gene_id").isNotNull())
     return (
         genes.groupBy("accession", "source_file", "gene_id")

@@ -13,6 +13,7 @@ An order is a list of ``(expression, descending)`` pairs and must be total
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -44,8 +45,9 @@ def sort_columns(order: Order) -> list[Column]:
 def ordered_positions(df: DataFrame, order: Order, name: str, partitions: int | None = None) -> DataFrame:
     """Add ``name`` = 1..n following ``order``.
 
-    A sample of the order keys (a few rows per range, collected to the driver)
-    gives range bounds, which become literals of the plan, so every task and
+    The input is persisted (it is read three times: a count, a sample and the
+    numbering). A sample of the order keys (a few rows per range, collected to
+    the driver) gives range bounds, which become literals of the plan, so every task and
     every re-run puts a row in the same range. Each range is numbered in its
     own task; only one count per range passes through a window. Descending
     keys must be numeric (they are negated).
@@ -53,7 +55,7 @@ def ordered_positions(df: DataFrame, order: Order, name: str, partitions: int |
     spark = df.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     key = F.struct(*[(-e if desc else e).alias(f"_k{i}") for i, (e, desc) in enumerate(order)])
-    keyed = df.withColumn("_key", key)
+    keyed = df.withColumn("_key", key).persist(StorageLevel.MEMORY_AND_DISK)
     bounds = _range_bounds(keyed, n_parts)
     if bounds:
         literal = F.array(*[F.struct(*[F.lit(v).alias(f"_k{i}") for i, v in enumerate(b)]) for b in bounds])

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -126,29 +127,37 @@ class CohortBuild:
         return df_.top_differential_genes(self.logged, k)
 
     # matrices
+    @cached_property
+    def log_cells(self) -> DataFrame:
+        """Mean log2 value per sample and gene, cached: every matrix query reads it several times."""
+        return dc.log_cells(self.logged).persist(StorageLevel.MEMORY_AND_DISK)
+
+    @cached_property
+    def n_samples(self) -> int:
+        return dc.sample_count(self.log_cells)
+
     @cached_property
     def variances(self) -> DataFrame:
-        return dc.gene_variance(self.logged)
+        return dc.gene_variance(self.log_cells, self.n_samples)
 
     def log_matrix(self, k: int = dc.PCA_GENES) -> dc.StandardizedMatrix:
         """Standardised log2 matrix of the k most variable genes."""
-        cells = dc.log_cells(self.logged)
-        n = dc.sample_count(self.logged)
-        genes = dc.top_variable_genes(dc.zero_filled_stats(cells, n), k)
-        samples = self.logged.select("sample_id").distinct()
-        return dc.standardized_matrix(cells, samples, genes, n)
+        genes = dc.top_variable_genes(self.variances, k)
+        samples = self.log_cells.select("sample_id").distinct()
+        return dc.standardized_matrix(self.log_cells, samples, genes, self.n_samples)
 
-    def exploratory_variances(self) -> tuple[DataFrame, int]:
-        cells = dc.exploratory_cells(self.cohort)
-        n = dc.sample_count(self.cohort.filter(F.col("sample_id").isNotNull() & F.col("gene_id").isNotNull()))
-        return dc.zero_filled_stats(cells, n), n
+    @cached_property
+    def raw_cells(self) -> DataFrame:
+        """ln(1 + mean raw value) per sample and gene, cached like :attr:`log_cells`."""
+        return dc.exploratory_cells(self.cohort).persist(StorageLevel.MEMORY_AND_DISK)
+
+    @cached_property
+    def exploratory_variances(self) -> DataFrame:
+        return dc.gene_variance(self.raw_cells, dc.sample_count(self.raw_cells))
 
     def exploratory_matrix(self, k: int = dc.PCA_GENES) -> dc.StandardizedMatrix:
         """Standardised ln(1 + mean raw) matrix of the k most variable genes."""
-        stats, n = self.exploratory_variances()
-        cells = dc.exploratory_cells(self.cohort)
-        genes = dc.top_variable_genes(stats, k)
-        samples = self.cohort.filter(F.col("sample_id").isNotNull() & F.col("gene_id").isNotNull()).select(
-            "sample_id"
-        ).distinct()
-        return dc.standardized_matrix(cells, samples, genes, n)
+        n = dc.sample_count(self.raw_cells)
+        genes = dc.top_variable_genes(self.exploratory_variances, k)
+        samples = self.raw_cells.select("sample_id").distinct()
+        return dc.standardized_matrix(self.raw_cells, samples, genes, n)

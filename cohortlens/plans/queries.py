@@ -235,18 +235,17 @@ def top_variable_genes(spark: SparkSession, data_dir: str, k: int = dc.PCA_GENES
 
 
 def exploratory_top_variance(spark: SparkSession, data_dir: str, k: int = dc.EXPLORATORY_TOP) -> DataFrame:
-    stats, _ = _build(spark, data_dir).exploratory_variances()
-    return dc.top_variable_genes(stats, k)
+    return dc.top_variable_genes(_build(spark, data_dir).exploratory_variances, k)
 
 
 def pivot_matrix(spark: SparkSession, data_dir: str, k: int = dc.PCA_GENES) -> DataFrame:
     b = _build(spark, data_dir)
-    return dc.pivot_matrix(b.logged, dc.top_variable_genes(b.variances, k))
+    return dc.pivot_matrix(b.log_cells, dc.top_variable_genes(b.variances, k))
 
 
 def heatmap_matrix(spark: SparkSession, data_dir: str, k: int = 30) -> DataFrame:
     b = _build(spark, data_dir)
-    return dc.heatmap_matrix(b.logged, b.labels, b.top_genes(k))
+    return dc.heatmap_matrix(b.log_cells, b.labels, b.top_genes(k))
 
 
 def standardize(spark: SparkSession, data_dir: str) -> DataFrame:

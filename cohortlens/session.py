@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,7 +53,13 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     """Hint a broadcast only when the side is proven small by counting it.
 
-    Beyond ``max_rows`` the side is returned as it is, so the planner falls
-    back to a shuffle join (which adaptive execution may still convert).
+    The side is persisted for the count, so the join that follows reads it
+    from the cache instead of computing it again (lost cache blocks are
+    recomputed from lineage). Beyond ``max_rows`` the cache is dropped and the
+    side is returned unhinted, so the planner falls back to a shuffle join.
     """
-    return F.broadcast(df) if df.count() <= max_rows else df
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if kept.count() <= max_rows:
+        return F.broadcast(kept)
+    kept.unpersist()
+    return df
