@@ -4,7 +4,8 @@ There is no built-in Excel source, so workbooks are read with the
 ``binaryFile`` source and decoded on the executors with ``mapInArrow``: each
 file is opened whole by one task (a zip archive of XML parts), its sheets
 are streamed with ``iterparse`` and every cell becomes a row. Shared strings,
-inline strings, formula strings, booleans and numbers are handled; cells the
+inline strings, formula strings, booleans and numbers are handled; a cell
+element without a value is a blank cell (both values null), and cells the
 sheet leaves out produce no row.
 """
 
@@ -98,8 +99,7 @@ def decode_workbook(content: bytes, sheets: set[str] | None = None) -> Iterator[
                         num = float(v.text)
                     elif v is not None and v.text is not None:
                         num = float(v.text)
-                    if num is not None or text is not None:
-                        yield name, row_no, col, num, text
+                    yield name, row_no, col, num, text
                     elem.clear()
 
 

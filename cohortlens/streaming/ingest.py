@@ -228,9 +228,9 @@ def read_published(spark: SparkSession, state_dir: str, name: str) -> DataFrame
     if pointers is None:
         return None
     live = [(r["dataset_accession"], r[BATCH]) for r in pointers.filter("published").collect()]
-    table = spark.read.parquet(paths.published(name))
     if not live:
-        return table.limit(0).drop(BATCH)
+        return None
+    table = spark.read.parquet(paths.published(name))
     cond = None
     for acc, b in live:
         c = (F.col("dataset_accession") == acc) & (F.col(BATCH) == b)
@@ -247,12 +247,27 @@ def run_ingest(spark: SparkSession, registry: DataFrame, state_dir: str, records
         raise query.exception()
 
 
+METADATA_SCHEMA = (
+    "dataset_accession string, sample_id string, response_raw string, response_label string, timepoint_raw string, "
+    "timepoint string, patient_label string, expression_sample_key string, source_file string, record_no int, "
+    "fetched_at timestamp"
+)
+COHORT_SCHEMA = (
+    "gene_id string, expression_sample_key string, expression double, sample_id string, patient_label string, "
+    "response_label string, timepoint string, dataset_accession string"
+)
+
+
 def published_metadata(spark: SparkSession, state_dir: str) -> DataFrame:
-    return read_published(spark, state_dir, "current_metadata").select(*md.CURRENT_COLUMNS)
+    """The current-metadata table kept by the stream (empty before anything is published)."""
+    rows = read_published(spark, state_dir, "current_metadata")
+    return spark.createDataFrame([], METADATA_SCHEMA) if rows is None else rows.select(*md.CURRENT_COLUMNS)
 
 
 def published_cohort(spark: SparkSession, state_dir: str) -> DataFrame:
-    return read_published(spark, state_dir, "cohort").select(*co.COHORT_COLUMNS)
+    """The published cohort: rows of the studies whose keys currently validate."""
+    rows = read_published(spark, state_dir, "cohort")
+    return spark.createDataFrame([], COHORT_SCHEMA) if rows is None else rows.select(*co.COHORT_COLUMNS)
 
 
 def published_study_qc(spark: SparkSession, state_dir: str, registry: DataFrame) -> DataFrame:
