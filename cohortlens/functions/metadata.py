@@ -32,6 +32,14 @@ def field_value(fields: Column | str, name: Column | str) -> Column:
     return F.get(F.filter(_col(fields), lambda f: f["field"] == name_c), 0)["value"]
 
 
+def first_in_body(body: Column | str, characteristics: Column, names: Column | str) -> Column:
+    """Like :func:`first_available`, reading the listed fields straight from the record body."""
+    from cohortlens.functions.soft import lookup_field
+
+    candidates = F.transform(_col(names), lambda n: normalize_text(lookup_field(body, characteristics, n)))
+    return F.get(F.filter(candidates, lambda v: v.isNotNull()), 0)
+
+
 def first_available(fields: Column | str, names: Column | str) -> Column:
     """Stripped value of the first listed field that is present and not blank.
 

@@ -89,3 +89,36 @@ def soft_fields(body: Column | str) -> Column:
     """All fields of a SOFT sample record as ``ARRAY<STRUCT<field, value>>``."""
     lines = sample_lines(body)
     return F.concat(characteristics_fields(lines), plain_fields(lines))
+
+
+# One value of a key line: text after "!Sample_<key> = " up to the end of the
+# line (LF), without one trailing CR. Lines split at LF only.
+_LINE_START = r"(?:\A|\n)"
+_LINE_VALUE = r"([^\n]*?)\r?(?=\n|\z)"
+_CHARACTERISTICS_PATTERN = _LINE_START + "!Sample_" + CHARACTERISTICS + KEY_SEPARATOR + _LINE_VALUE
+_POSITIONAL = r"^" + CHARACTERISTICS + r"\.([0-9]+)\.(.*)$"
+
+
+def characteristics_values(body: Column | str) -> Column:
+    """Raw values of the characteristics lines, in body order (position n at index n + 1)."""
+    return F.regexp_extract_all(_col(body), F.lit(_CHARACTERISTICS_PATTERN), 1)
+
+
+def lookup_field(body: Column | str, characteristics: Column, name: Column) -> Column:
+    """Value of one named field of a record, without parsing the other fields.
+
+    ``characteristics_ch1.<n>.<tag>`` reads the n-th characteristics line and
+    requires its tag to be ``<tag>``; any other name reads the lines of that
+    key, joining repeated values with ``,``. Null when the record lacks it.
+    """
+    position = F.regexp_extract(name, _POSITIONAL, 1)
+    tag = F.regexp_extract(name, _POSITIONAL, 2)
+    raw = F.try_element_at(characteristics, position.try_cast("int") + 1)
+    at = F.instr(raw, TAG_SEPARATOR)
+    raw_tag = F.when(at > 0, F.substr(raw, F.lit(1), at - 1)).otherwise(raw)
+    raw_value = F.when(at > 0, F.substr(raw, at + len(TAG_SEPARATOR))).otherwise(F.lit(""))
+    positional = F.when(raw_tag == tag, raw_value)
+    pattern = F.concat(F.lit(_LINE_START + "!Sample_\\Q"), name, F.lit("\\E" + KEY_SEPARATOR + _LINE_VALUE))
+    values = F.regexp_extract_all(_col(body), pattern, 1)
+    plain = F.when(F.size(values) > 0, F.array_join(values, REPEAT_JOINER))
+    return F.when(name.rlike(_POSITIONAL), positional).otherwise(plain)

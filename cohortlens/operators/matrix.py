@@ -100,8 +100,8 @@ def matrix_headers(rules: DataFrame, cells: DataFrame) -> DataFrame:
 def matrix_rows(rules: DataFrame, cells: DataFrame) -> DataFrame:
     """Data rows of the configured sheets, each with its cells in a map by column.
 
-    Cells are hash-partitioned once by (accession, source_file); the removal of
-    identical repeated cells and the gathering per row both reuse that
+    Cells are hash-partitioned once by (accession, source_file); gathering
+    each row's cells as a set (identical repeated cells count once) reuses that
     partitioning, and so does the join to the file headers.
     """
     data = _rule_sheet_cells(
@@ -112,11 +112,10 @@ def matrix_rows(rules: DataFrame, cells: DataFrame) -> DataFrame:
     )
     return (
         data.repartition("accession", "source_file")
-        .dropDuplicates(["accession", "source_file", "row_idx", "col_idx"])
         .groupBy("accession", "source_file", "row_idx")
         .agg(
             F.map_from_entries(
-                F.collect_list(F.struct("col_idx", F.struct("num_value", "text_value")))
+                F.collect_set(F.struct("col_idx", F.struct("num_value", "text_value")))
             ).alias("cells")
         )
     )

@@ -11,13 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.functions.metadata import (
-    field_value,
-    first_available,
+    first_in_body,
     map_response,
     normalize_timepoint,
     sample_key,
 )
-from cohortlens.functions.soft import soft_fields
+from cohortlens.functions.soft import characteristics_values, lookup_field, soft_fields
 from cohortlens.functions.text import normalize_text, strip_ws
 
 RECORD_ID = ["source_file", "record_no", "fetched_at"]
@@ -49,14 +48,15 @@ def sample_metadata_scan(soft_records: DataFrame) -> DataFrame:
 def parsed_versions(rules: DataFrame, soft_records: DataFrame, keep_fields: bool = False) -> DataFrame:
     """Every record version of a registered study, parsed by its study's rule.
 
-    Versions whose sample id is blank or absent are left out. With
-    ``keep_fields`` the parsed field array and the body are carried along.
+    Only the fields the rule names are read, by regular expressions on the body
+    (no per-line work). Versions whose sample id is blank or absent are left
+    out. With ``keep_fields`` the body is carried along.
     """
-    with_fields = soft_records.join(rules, "accession").select(
+    with_rule = soft_records.join(rules, "accession").select(
         F.col("accession").alias("dataset_accession"),
         *RECORD_ID,
         "body",
-        soft_fields("body").alias("fields"),
+        characteristics_values("body").alias("_chars"),
         "sample_id_field",
         "title_field",
         "response_fields",
@@ -64,16 +64,17 @@ def parsed_versions(rules: DataFrame, soft_records: DataFrame, keep_fields: bool
         "response_mapping",
         "baseline_values",
     )
-    parsed = with_fields.select(
+    chars = F.col("_chars")
+    parsed = with_rule.select(
         "dataset_accession",
-        normalize_text(field_value("fields", F.col("sample_id_field"))).alias("sample_id"),
-        first_available("fields", "response_fields").alias("response_raw"),
-        first_available("fields", "timepoint_fields").alias("timepoint_raw"),
-        normalize_text(field_value("fields", F.col("title_field"))).alias("patient_label"),
+        normalize_text(lookup_field("body", chars, F.col("sample_id_field"))).alias("sample_id"),
+        first_in_body("body", chars, "response_fields").alias("response_raw"),
+        first_in_body("body", chars, "timepoint_fields").alias("timepoint_raw"),
+        normalize_text(lookup_field("body", chars, F.col("title_field"))).alias("patient_label"),
         "response_mapping",
         "baseline_values",
         *RECORD_ID,
-        *(["fields", "body"] if keep_fields else []),
+        *(["body"] if keep_fields else []),
     ).filter(F.col("sample_id").isNotNull())
     labelled = parsed.select(
         "dataset_accession",
@@ -84,7 +85,7 @@ def parsed_versions(rules: DataFrame, soft_records: DataFrame, keep_fields: bool
         normalize_timepoint("timepoint_raw", "baseline_values").alias("timepoint"),
         "patient_label",
         *RECORD_ID,
-        *(["fields", "body"] if keep_fields else []),
+        *(["body"] if keep_fields else []),
     )
     return labelled.withColumn("expression_sample_key", sample_key("patient_label", "timepoint"))
 
@@ -116,8 +117,8 @@ def parse_metadata(rules: DataFrame, soft_records: DataFrame) -> DataFrame:
 
 def current_fields(rules: DataFrame, soft_records: DataFrame) -> DataFrame:
     """The parsed fields of each sample's current record, one row per field."""
-    current = current_versions(parsed_versions(rules, soft_records, keep_fields=True), extra=["fields"])
-    return current.select("dataset_accession", "sample_id", F.explode("fields").alias("f")).select(
+    current = current_versions(parsed_versions(rules, soft_records, keep_fields=True), extra=["body"])
+    return current.select("dataset_accession", "sample_id", F.explode(soft_fields("body")).alias("f")).select(
         "dataset_accession", "sample_id", F.col("f.field").alias("field"), F.col("f.value").alias("value")
     )
 

@@ -37,7 +37,7 @@ def read_soft_family_files(spark: SparkSession, path: str) -> DataFrame:
         )
     )
     text = F.when(F.col("value").startswith("^"), F.col("value")).otherwise(F.concat(F.lit("^"), F.col("value")))
-    body = F.regexp_replace(text, r"\n\z", "")
+    body = F.regexp_replace(text, r"\n+\z", "")
     samples = raw.select("source_file", "fetched_at", "_pos", body.alias("body")).filter(
         F.col("body").startswith(SAMPLE_ENTITY)
     )
