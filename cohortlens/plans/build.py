@@ -58,7 +58,8 @@ class CohortBuild:
     # metadata
     @cached_property
     def current_metadata(self) -> DataFrame:
-        return md.current_sample_metadata(self.rules, self.soft_records)
+        """One row per sample, reused by most tables of the build, so it is cached."""
+        return md.current_sample_metadata(self.rules, self.soft_records).persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def prepared(self) -> DataFrame:
@@ -83,7 +84,8 @@ class CohortBuild:
 
     @cached_property
     def matrix_keys(self) -> DataFrame:
-        return mx.matrix_keys(self.rules, self.workbook_cells)
+        """Distinct (study, key) pairs of the matrices: small and reused, so cached."""
+        return mx.matrix_keys(self.rules, self.workbook_cells).persist(StorageLevel.MEMORY_AND_DISK)
 
     # join and validation
     @cached_property
@@ -96,11 +98,15 @@ class CohortBuild:
 
     @cached_property
     def validation(self) -> DataFrame:
-        return co.validate_join_keys(self.prepared, self.matrix_keys)
+        """One row per study, cached."""
+        return co.validate_join_keys(self.prepared, self.matrix_keys).persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def cohort(self) -> DataFrame:
-        return co.baseline_cohort(self.long, self.prepared, self.validation)
+        """The baseline cohort, cached: the analysis queries read it in several jobs
+        (top-k lists, range bounds, statistics), and recomputing it would repeat
+        the unpivot each time. Lost cache blocks are recomputed from lineage."""
+        return co.baseline_cohort(self.long, self.prepared, self.validation).persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def flagged(self) -> DataFrame:
