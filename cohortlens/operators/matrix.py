@@ -10,9 +10,12 @@ Plan shape, for the largest table of the workload:
 * cells are filtered to each study's configured sheet with a broadcast join to
   the (configuration-sized) rules, so no shuffle happens before the filter;
 * headers come from the row-0 cells only, one small row per file;
-* data cells shuffle exactly once, hash-partitioned by file, and are gathered
-  per sheet row (bounded by the columns of one workbook); the join to the
-  per-file header then needs no second shuffle of the data side;
+* data cells shuffle exactly once, on (study, file, row), and are gathered per
+  sheet row (bounded by the columns of one workbook); a workbook holding a
+  large share of all cells is thereby spread over many tasks, row by row;
+* the per-file headers join the rows by broadcast once their total number of
+  header cells is checked; beyond that bound the join shuffles and adaptive
+  execution splits the partitions of outsized files;
 * the grid is produced by exploding each row against its file's sample
   columns, so absent cells appear without any join.
 """
@@ -24,6 +27,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions.numeric import cell_value
 from cohortlens.functions.text import normalize_text, strip_ws
+from cohortlens.session import broadcast_if_small
 
 CELL_ID = ["source_file", "sheet", "row_idx", "col_idx"]
 LONG_COLUMNS = [
@@ -36,6 +40,9 @@ LONG_COLUMNS = [
     "expression",
 ]
 SHEET_MISSING = "sheet_missing"
+# Header cells (sample columns over all readable workbooks) up to which the
+# per-file headers are broadcast to the data rows.
+MAX_BROADCAST_HEADER_CELLS = 2_000_000
 GENE_COLUMN_MISSING = "gene_column_missing"
 
 
@@ -97,12 +104,18 @@ def matrix_headers(rules: DataFrame, cells: DataFrame) -> DataFrame:
     )
 
 
+def broadcast_headers(rules: DataFrame, cells: DataFrame) -> DataFrame:
+    """The file headers, hinted for broadcast when their header cells are few enough."""
+    return broadcast_if_small(
+        matrix_headers(rules, cells), MAX_BROADCAST_HEADER_CELLS, F.size("sample_cols") + F.lit(1)
+    )
+
+
 def matrix_rows(rules: DataFrame, cells: DataFrame) -> DataFrame:
     """Data rows of the configured sheets, each with its cells in a map by column.
 
-    Cells are hash-partitioned once by (accession, source_file); gathering
-    each row's cells as a set (identical repeated cells count once) reuses that
-    partitioning, and so does the join to the file headers.
+    Cells shuffle once, on the full row key, so one large workbook does not
+    land in a single task; identical repeated cells count once.
     """
     data = _rule_sheet_cells(
         rules,
@@ -111,8 +124,7 @@ def matrix_rows(rules: DataFrame, cells: DataFrame) -> DataFrame:
         ),
     )
     return (
-        data.repartition("accession", "source_file")
-        .groupBy("accession", "source_file", "row_idx")
+        data.groupBy("accession", "source_file", "row_idx")
         .agg(
             F.map_from_entries(
                 F.collect_set(F.struct("col_idx", F.struct("num_value", "text_value")))
@@ -124,8 +136,7 @@ def matrix_rows(rules: DataFrame, cells: DataFrame) -> DataFrame:
 def long_cells(rules: DataFrame, cells: DataFrame) -> DataFrame:
     """The long grid with the raw cell carried along (``cell_present``, ``num_value``, ``raw_text``)."""
     rows = matrix_rows(rules, cells)
-    headers = matrix_headers(rules, cells)
-    joined = rows.join(headers, ["accession", "source_file"])
+    joined = rows.join(broadcast_headers(rules, cells), ["accession", "source_file"])
     with_gene = joined.select(
         "accession",
         "source_file",
@@ -200,7 +211,7 @@ def quarantine_bad_cells(long: DataFrame) -> DataFrame:
 def duplicate_gene_rows(rules: DataFrame, cells: DataFrame) -> DataFrame:
     """Genes that occupy more than one data row of the same workbook."""
     rows = matrix_rows(rules, cells)
-    headers = matrix_headers(rules, cells).filter(F.size("sample_cols") > 0)
+    headers = broadcast_headers(rules, cells).filter(F.size("sample_cols") > 0)
     genes = rows.join(headers, ["accession", "source_file"]).select(
         "accession",
         "source_file",

@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
@@ -50,16 +50,22 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/cohortlens/{purpose}-{uuid.uuid4().hex}"
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Hint a broadcast only when the side is proven small by counting it.
+def broadcast_if_small(df: DataFrame, max_rows: int, weight: Column | None = None) -> DataFrame:
+    """Hint a broadcast only when the side is proven small by measuring it.
 
-    The side is persisted for the count, so the join that follows reads it
-    from the cache instead of computing it again (lost cache blocks are
-    recomputed from lineage). Beyond ``max_rows`` the cache is dropped and the
-    side is returned unhinted, so the planner falls back to a shuffle join.
+    The side's size is its row count, or the sum of ``weight`` over its rows
+    when rows vary in width (for example an array column). The side is
+    persisted for the measurement, so the join that follows reads it from the
+    cache instead of computing it again (lost cache blocks are recomputed from
+    lineage). Beyond ``max_rows`` the cache is dropped and the side is returned
+    unhinted, so the planner falls back to a shuffle join.
     """
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    if kept.count() <= max_rows:
+    if weight is None:
+        size = kept.count()
+    else:
+        size = kept.agg(F.coalesce(F.sum(weight), F.lit(0)).alias("size")).first()["size"]
+    if size <= max_rows:
         return F.broadcast(kept)
     kept.unpersist()
     return df
