@@ -1,9 +1,13 @@
 """Per-sample and per-group summaries of the cohort, and box-plot numbers.
 
-Exact quantiles use Spark's ``percentile`` (linear interpolation at
-p * (n - 1), as NumPy does). The approximate variants keep exact quantiles for
-groups of at most ``EXACT_LIMIT`` values and use ``percentile_approx`` above,
-so no large group is ever buffered whole.
+Exact quantiles interpolate linearly at p * (n - 1) of the sorted values, as
+NumPy does. Groups of at most ``EXACT_BUFFER_LIMIT`` values use Spark's
+``percentile``, which buffers a group's values in one task; larger groups are
+ranked by a range-partitioned sort instead (:func:`exact_quantiles`), so a
+group holding a large share of all rows is spread over many tasks and only the
+few order statistics each quantile needs are kept. The approximate variants
+keep exact quantiles for groups of at most ``EXACT_LIMIT`` values and use
+``percentile_approx`` above.
 """
 
 from __future__ import annotations
@@ -16,6 +20,9 @@ from cohortlens.session import broadcast_if_small
 
 QUARTILES = [0.25, 0.5, 0.75]
 WHISKER_SPAN = 1.5
+# Groups up to this size get exact quantiles from Spark's percentile, which
+# holds the group's values in one task; larger groups are ranked by a sort.
+EXACT_BUFFER_LIMIT = 100_000
 # Groups up to this size get exact quantiles in the approximate summaries.
 EXACT_LIMIT = 10_000
 # percentile_approx accuracy: rank error at most n / APPROX_ACCURACY.
@@ -52,17 +59,78 @@ def _summary_rows(cohort: DataFrame) -> DataFrame:
     return cohort.filter(F.col("sample_id").isNotNull() & F.col("response_label").isNotNull())
 
 
-def sample_summary(cohort: DataFrame) -> DataFrame:
+def sample_summary(cohort: DataFrame, buffer_limit: int = EXACT_BUFFER_LIMIT) -> DataFrame:
     """Per sample on raw values: distinct genes, mean, exact median, share of zeros."""
-    per_sample = _summary_rows(cohort).groupBy("sample_id", "response_label").agg(
+    keys = ["sample_id", "response_label"]
+    rows = _summary_rows(cohort)
+    stats = rows.groupBy(*keys).agg(
         F.count_distinct("gene_id").alias("n_genes"),
         F.avg("expression").alias("mean_expression"),
-        F.median("expression").alias("median_expression"),
         (F.count_if(F.col("expression") == 0) / F.count(F.lit(1))).alias("zero_fraction"),
     )
+    medians = exact_quantiles(rows, keys, "expression", [0.5], buffer_limit).select(
+        *keys, F.col("_q")[0].alias("median_expression")
+    )
+    per_sample = stats.join(medians, keys, "left").select(
+        *keys, "n_genes", "mean_expression", "median_expression", "zero_fraction"
+    )
     return ordered_positions(per_sample, column_order("response_label", "sample_id"), "position")
 
 
+def _interpolate(at: F.Column, h: F.Column) -> F.Column:
+    """Linear interpolation at position ``h`` between the values ``at(floor)`` and ``at(ceil)``."""
+    lo, hi = F.floor(h), F.ceil(h)
+    lo_v, hi_v = at(lo), at(hi)
+    return F.when((lo == hi) | (lo_v == hi_v), lo_v).otherwise((hi - h) * lo_v + (h - lo) * hi_v)
+
+
+def _ranked_quantiles(rows: DataFrame, keys: list[str], value: str, probs: list[float]) -> DataFrame:
+    """Exact quantiles of large groups from global sort positions.
+
+    ``rows`` carry the group size ``n``. Each row's rank in its group is its
+    position in the (keys, value) order minus the group's first position; only
+    rows at the ranks floor(p (n - 1)) and ceil(p (n - 1)) are gathered, at most
+    two per quantile and group.
+    """
+    positioned = ordered_positions(rows, column_order(*keys, value), "_pos")
+    starts = positioned.groupBy(*keys).agg(F.min("_pos").alias("_start"))
+    ranked = positioned.join(broadcast_if_small(starts, MAX_BROADCAST_GROUPS), keys).withColumn(
+        "_rank", F.col("_pos") - F.col("_start")
+    )
+    h = [F.lit(p) * (F.col("n") - 1) for p in probs]
+    needed = F.array(*[F.floor(x) for x in h], *[F.ceil(x) for x in h])
+    picked = ranked.filter(F.array_contains(needed, F.col("_rank"))).groupBy(*keys).agg(
+        F.first("n").alias("n"), F.map_from_entries(F.collect_list(F.struct("_rank", value))).alias("_at")
+    )
+    def at(rank: F.Column) -> F.Column:
+        return F.element_at(F.col("_at"), rank.cast("bigint"))
+
+    return picked.select(
+        *keys, "n", F.array(*[_interpolate(at, F.lit(p) * (F.col("n") - 1)) for p in probs]).alias("_q")
+    )
+
+
+def exact_quantiles(
+    values: DataFrame, keys: list[str], value: str, probs: list[float], buffer_limit: int = EXACT_BUFFER_LIMIT
+) -> DataFrame:
+    """Per group of ``keys``: ``n`` non-null values and their exact quantiles ``_q``.
+
+    Groups of at most ``buffer_limit`` values use Spark's ``percentile``; the
+    others are ranked by a distributed sort. Groups without a value are absent.
+    """
+    rows = values.filter(F.col(value).isNotNull()).select(*keys, value)
+    grid = F.array(*[F.lit(p) for p in probs])
+    sizes = broadcast_if_small(rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")), MAX_BROADCAST_GROUPS)
+    if sizes.filter(F.col("n") > buffer_limit).limit(1).count() == 0:
+        return rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.percentile(value, grid).alias("_q"))
+    sized = rows.join(sizes, keys)
+    small = sized.filter(F.col("n") <= buffer_limit).groupBy(*keys).agg(
+        F.first("n").alias("n"), F.percentile(value, grid).alias("_q")
+    )
+    large = _ranked_quantiles(sized.filter(F.col("n") > buffer_limit), keys, value, probs)
+    return small.unionByName(large)
+
+
 def _with_group_size(values: DataFrame, keys: list[str], value: str) -> DataFrame:
     sizes = values.filter(F.col(value).isNotNull()).groupBy(*keys).agg(F.count(F.lit(1)).alias("_size"))
     return values.join(broadcast_if_small(sizes, MAX_BROADCAST_GROUPS), keys)
@@ -135,13 +203,16 @@ def _box_from_quartiles(values: DataFrame, quartiles: DataFrame, keys: list[str]
     )
 
 
-def boxplot_stats(logged: DataFrame, keys: list[str] | None = None, value: str = "log2_expression") -> DataFrame:
+def boxplot_stats(
+    logged: DataFrame,
+    keys: list[str] | None = None,
+    value: str = "log2_expression",
+    buffer_limit: int = EXACT_BUFFER_LIMIT,
+) -> DataFrame:
     """Quartiles, whiskers and outlier count per gene and label, with exact quantiles."""
     keys = keys or GROUP_KEYS
     values = logged.filter(F.col(value).isNotNull()).select(*keys, value)
-    q = values.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"), F.percentile(value, F.array(*[F.lit(p) for p in QUARTILES])).alias("_q")
-    )
+    q = exact_quantiles(values, keys, value, QUARTILES, buffer_limit)
     quartiles = q.select(*keys, "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
                          F.col("_q")[2].alias("q3"))
     return _box_from_quartiles(values, quartiles, keys, value)

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from cohortlens.operators.ranking import column_order, ordered_positions, score_order, top_k
-from cohortlens.operators.summaries import approx_boxplot_stats, boxplot_stats
+from cohortlens.operators.summaries import approx_boxplot_stats, boxplot_stats, exact_quantiles, sample_summary
 
 
 def test_ordered_positions_match_sorted_order(spark):
@@ -60,3 +60,37 @@ def test_approx_boxplot_within_bounds(spark):
     assert r["whisker_high"] == max(r["q3"], big[big <= hi_fence].max())
     assert r["n_outliers"] == int(((big < r["whisker_low"]) | (big > r["whisker_high"])).sum())
     assert r["n"] == len(big)
+
+
+def test_exact_quantiles_of_large_groups_match_numpy(spark):
+    # A hot group with many ties, a mid-size group, a two-value group, a
+    # single value and a group whose values are all null.
+    rng = np.random.default_rng(11)
+    groups = {
+        "hot": rng.integers(0, 40, size=4000).astype(float),
+        "mid": rng.normal(size=257).round(4),
+        "pair": np.array([3.0, -1.5]),
+        "one": np.array([7.25]),
+    }
+    rows = [(g, float(v)) for g, vals in groups.items() for v in vals] + [("nulls", None), ("nulls", None)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(5)
+    probs = [0.1, 0.25, 0.5, 0.75, 0.9]
+    for limit in (1, 300, 100_000):
+        got = {r["g"]: (r["n"], r["_q"]) for r in exact_quantiles(df, ["g"], "v", probs, limit).collect()}
+        assert set(got) == set(groups)
+        for g, vals in groups.items():
+            n, q = got[g]
+            assert n == len(vals)
+            assert np.allclose(q, np.quantile(vals, probs), rtol=1e-12, atol=1e-12)
+
+
+def test_boxplot_and_median_are_the_same_on_either_quantile_path(spark):
+    rng = np.random.default_rng(2)
+    rows = [
+        (f"g{i % 7}", str(rng.choice(["responder", "non_responder"])), f"S{i % 23:02d}", round(float(rng.normal()), 2))
+        for i in range(3000)
+    ] + [("g0", "responder", "S00", None)]
+    df = spark.createDataFrame(rows, "gene_id string, response_label string, sample_id string, log2_expression double")
+    assert sorted(boxplot_stats(df, buffer_limit=50).collect()) == sorted(boxplot_stats(df).collect())
+    cohort = df.withColumnRenamed("log2_expression", "expression")
+    assert sorted(sample_summary(cohort, buffer_limit=10).collect()) == sorted(sample_summary(cohort).collect())
