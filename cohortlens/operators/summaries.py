@@ -12,7 +12,9 @@ keep exact quantiles for groups of at most ``EXACT_LIMIT`` values and use
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.operators.ranking import column_order, ordered_positions
@@ -77,7 +79,7 @@ def sample_summary(cohort: DataFrame, buffer_limit: int = EXACT_BUFFER_LIMIT) ->
     return ordered_positions(per_sample, column_order("response_label", "sample_id"), "position")
 
 
-def _interpolate(at: F.Column, h: F.Column) -> F.Column:
+def _interpolate(at: Callable[[Column], Column], h: Column) -> Column:
     """Linear interpolation at position ``h`` between the values ``at(floor)`` and ``at(ceil)``."""
     lo, hi = F.floor(h), F.ceil(h)
     lo_v, hi_v = at(lo), at(hi)
@@ -102,7 +104,8 @@ def _ranked_quantiles(rows: DataFrame, keys: list[str], value: str, probs: list[
     picked = ranked.filter(F.array_contains(needed, F.col("_rank"))).groupBy(*keys).agg(
         F.first("n").alias("n"), F.map_from_entries(F.collect_list(F.struct("_rank", value))).alias("_at")
     )
-    def at(rank: F.Column) -> F.Column:
+
+    def at(rank: Column) -> Column:
         return F.element_at(F.col("_at"), rank.cast("bigint"))
 
     return picked.select(
