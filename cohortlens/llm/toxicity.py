@@ -1,9 +1,10 @@
 """Toxicity of documents by multiple-instance learning.
 
 Labels say which documents are toxic, not which sentences. Every sentence gets
-a probability from a logistic model over its words, and a document is toxic
+a probability from a logistic model over its terms, words and their first
+letters, and a document is toxic
 unless none of its sentences is: the probabilities are combined by noisy-or,
-with a leak for toxicity that no known word shows. Training on document labels
+with a leak for toxicity that no known term shows. Training on document labels
 through that combination finds the sentences that explain them.
 """
 
@@ -15,37 +16,44 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 WORD = re.compile(r"[^\W\d_]+")
 SENTENCE = re.compile(r"[^.!?\n]+")
+STEMS = (4, 5, 6, 7)
+
+
+def terms_of(text: str) -> set[str]:
+    """The words of a lower-case text, and the stems of the longer ones, marked by a hyphen."""
+    words = set(WORD.findall(text))
+    return words.union(*({w[:n] + "-" for w in words if len(w) > n} for n in STEMS))
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Word weights and bias of the sentence model, and the noisy-or leak."""
+    """Term weights and bias of the sentence model, and the noisy-or leak."""
 
     weights: dict[str, float]
     bias: float
     leak: float
 
-    def sentence(self, words: set[str]) -> float:
-        """Probability that a sentence with these known words is toxic."""
-        return float(1 / (1 + np.exp(-self.bias - sum(self.weights[w] for w in words))))
+    def sentence(self, terms: set[str]) -> float:
+        """Probability that a sentence with these known terms is toxic."""
+        return float(1 / (1 + np.exp(-self.bias - sum(self.weights[w] for w in terms))))
 
     def document(self, text: str | None) -> tuple[float, list[tuple[int, int, float]]]:
-        """A text's toxicity, and begin, end and probability of each sentence with known words."""
+        """A text's toxicity, and begin, end and probability of each sentence with known terms."""
         lowered = (text or "").lower()
-        if self.weights.keys().isdisjoint(WORD.findall(lowered)):
+        if self.weights.keys().isdisjoint(terms_of(lowered)):
             return self.leak, []
         sentences = []
         # Offsets hold in the original text only if lower-casing kept its length.
         aligned = len(lowered) == len(text or "")
         for match in SENTENCE.finditer(text or ""):
             lower = lowered[match.start():match.end()] if aligned else match.group().lower()
-            if known := self.weights.keys() & set(WORD.findall(lower)):
+            if known := self.weights.keys() & terms_of(lower):
                 sentences.append((match.start(), match.end(), self.sentence(known)))
         clean = np.prod([1 - p for _, _, p in sentences]) if sentences else 1.0
         return float(1 - (1 - self.leak) * clean), sentences
@@ -83,17 +91,21 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: int, i
     return rows.join(F.broadcast(chosen), "id").select("text", "label")
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, max_documents: int = 20_000, max_terms: int = 2_000, min_documents: int = 3,
-                 min_lift: float = 2.0, rounds: int = 400, penalty: float = 0.02, label: str = "toxic") -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_documents: int = 20_000, max_terms: int = 200, min_documents: int = 3,
+                 min_lift: float = 3.0, rounds: int = 400, penalty: float = 0.005, label: str = "toxic") -> ToxicityModel:
     """Fit the model on ``max_documents`` labelled documents at the most.
 
-    Words that stand in ``min_documents`` documents and are ``min_lift`` times
+    Terms that stand in ``min_documents`` documents and are ``min_lift`` times
     as common in toxic ones take part, ``max_terms`` at the most. Without
     toxic documents the model finds none.
     """
     sample = labelled_sample(docs, labels, label, max_documents)
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), F.lit(1)))
-    terms = sample.select("label", F.explode(words).alias("word")).groupBy("word").agg(
+
+    def stems(length: int) -> Column:
+        return F.transform(F.filter(words, lambda w: F.length(w) > length), lambda w: F.concat(w.substr(1, length), F.lit("-")))
+
+    terms = sample.select("label", F.explode(F.array_distinct(F.concat(words, *map(stems, STEMS)))).alias("word")).groupBy("word").agg(
         F.count("*").alias("n"), F.sum("label").alias("toxic"))
     counts = sample.agg(F.count("*").alias("n"), F.coalesce(F.sum("label"), F.lit(0)).alias("toxic")).first()
     rate = counts["toxic"] / max(1, counts["n"])
@@ -108,7 +120,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_documents: int = 20_000
         for batch in batches:
             bags = []
             for text in batch.column(0):
-                lists = ([number[w] for w in set(WORD.findall(s)) & number.keys()] for s in SENTENCE.findall(text.as_py().lower()))
+                lists = ([number[w] for w in terms_of(s) & number.keys()] for s in SENTENCE.findall(text.as_py().lower()))
                 bags.append([x for x in lists if x])
             yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(bags, pa.list_(pa.list_(pa.int32())))], ["label", "bags"])
 
@@ -128,7 +140,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_column: str = "doc_
     """``doc_id``, ``score`` (0 to 1) and ``sentences``: begin, end and probability of the offending ones.
 
     Whole texts are read; null and empty ones score the leak, as do all texts
-    without a known word. Offsets count characters.
+    without a known term. Offsets count characters.
     """
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
