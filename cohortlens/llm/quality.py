@@ -24,18 +24,19 @@ CONDITION = re.compile(r"(?:If|Else) \(feature (\d+) (<=|>) (\S+)\)")
 def text_statistics(text: Column) -> dict[str, Column]:
     """Statistics of a text that tell prose from noise; a null text counts as empty."""
     text = F.coalesce(text, F.lit(""))
-    words = F.split(F.trim(text), r"\s+")
-    n_words, n_chars = F.greatest(F.size(words), F.lit(1)), F.greatest(F.length(text), F.lit(1))
-    count = lambda pattern: F.regexp_count(text, F.lit(pattern))
+    n_chars = F.greatest(F.length(text), F.lit(1))
+    n_words = F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit(""))) + 1
+
+    def count(pattern: str) -> Column:
+        return F.regexp_count(text, F.lit(pattern))
+
     return {
-        "words": F.size(words).cast("double"),
+        "words": n_words.cast("double"),
         "word_length": n_chars / n_words,
-        "distinct_words": F.size(F.array_distinct(words)) / n_words,
-        "upper_case": count(r"\p{Lu}") / n_chars,
-        "symbols": count(r"[^\p{L}\p{N}\s.,;:'\"()?-]") / n_chars,
-        "digits": count(r"\p{N}") / n_chars,
-        "sentence_ends": count(r"[.?!](?:\s|$)") / n_words,
-        "repeated_words": count(r"(?<!\S)(\S+)\s+\1(?!\S)") / n_words,
+        "upper_case": count("[A-Z]") / n_chars,
+        "symbols": count(r"[!#$%&*+/<=>@\[\]\\^_`{|}~]") / n_chars,
+        "stops": count("[.?!]") / n_words,
+        "repeated_words": count(r"(?<!\S)(\S++) \1(?!\S)") / n_words,
     }
 
 
@@ -74,7 +75,7 @@ def tree_rules(tree: str, names: list[str]) -> set[tuple[tuple[str, str, float],
     return rules
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, max_documents: int = 20_000, trees: int = 12, depth: int = 3,
+def fit_quality(docs: DataFrame, labels: DataFrame, max_documents: int = 20_000, trees: int = 8, depth: int = 3,
                 penalty: float = 0.001, label: str = "quality") -> RuleEnsemble:
     """Fit the ensemble on ``max_documents`` labelled documents at the most.
 
@@ -83,12 +84,12 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_documents: int = 20_000,
     """
     sample = labelled_sample(docs, labels, label, max_documents)
     names = list(text_statistics(F.col("text")))
-    rows = sample.select("label", *(c.alias(n) for n, c in text_statistics(F.col("text")).items())).checkpoint()
+    rows = sample.select("label", *(c.alias(n) for n, c in text_statistics(F.col("text")).items())).checkpoint().coalesce(4)
     seen = rows.agg(F.min("label").alias("low"), F.max("label").alias("high")).first()
     if seen["low"] is None or seen["low"] == seen["high"]:
         return RuleEnsemble((), -10.0 if seen["high"] == 0 else 10.0)
     vectors = VectorAssembler(inputCols=names, outputCol="features").transform(rows)
-    forest = RandomForestClassifier(labelCol="label", numTrees=trees, maxDepth=depth, minInstancesPerNode=5, subsamplingRate=0.5,
+    forest = RandomForestClassifier(labelCol="label", numTrees=trees, maxDepth=depth, minInstancesPerNode=2, subsamplingRate=0.5,
                                     featureSubsetStrategy="onethird", seed=7).fit(vectors)
     rules = sorted(set().union(*(tree_rules(t.toDebugString, names) for t in forest.trees)))
     if not rules:
@@ -97,7 +98,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_documents: int = 20_000,
     held = rows.select("label", F.array(*(rule_column(r, statistics).cast("double") for r in rules)).alias("held"))
     from pyspark.ml.functions import array_to_vector
 
-    lasso = LogisticRegression(labelCol="label", elasticNetParam=1.0, regParam=penalty, maxIter=60).fit(
+    lasso = LogisticRegression(labelCol="label", elasticNetParam=1.0, regParam=penalty, maxIter=30).fit(
         held.select("label", array_to_vector("held").alias("features")))
     weighted = tuple((r, float(w)) for r, w in zip(rules, lasso.coefficients) if w)
     return RuleEnsemble(weighted, float(lasso.intercept))
@@ -109,5 +110,7 @@ def score_quality(docs: DataFrame, model: RuleEnsemble, carry: list[str], text_c
     Null and empty texts are scored by their statistics like any other text.
     """
     statistics = text_statistics(docs[text_column])
-    rows = docs.select(F.struct(*(docs[c] for c in carry)).alias("doc"), F.struct(*(c.alias(n) for n, c in statistics.items())).alias("s"))
-    return rows.select("doc", model.score({n: F.col("s").getField(n) for n in statistics}).alias("score"))
+    # Inlined from a one-element array, the statistics are computed once a text:
+    # the optimiser doesn't copy them into every rule, nor into later filters.
+    rows = docs.select(F.struct(*(docs[c] for c in carry)).alias("doc"), F.inline(F.array(F.struct(*(c.alias(n) for n, c in statistics.items())))))
+    return rows.select("doc", model.score({n: F.col(n) for n in statistics}).alias("score"))
