@@ -148,13 +148,9 @@ def log_expression(staged: DataFrame) -> DataFrame:
     )
 
 
-def check_unmatched(unmatched: DataFrame, accession: str, shown: int = 20) -> None:
+def check_unmatched(unmatched: DataFrame, accession: str) -> None:
     """Raise :class:`UnmatchedKeysError` listing a study's unmatched (sample, key) pairs."""
     own = unmatched.filter(F.col("dataset_accession") == accession)
-    total = own.count()
-    if total:
-        pairs = [
-            (r["sample_id"], r["expression_sample_key"])
-            for r in own.orderBy("sample_id").limit(shown).collect()
-        ]
-        raise UnmatchedKeysError(accession, pairs, total)
+    pairs = [(r["sample_id"], r["expression_sample_key"]) for r in own.orderBy("sample_id").collect()]
+    if pairs:
+        raise UnmatchedKeysError(accession, pairs, len(pairs))

@@ -38,8 +38,12 @@ def column_order(*names: str) -> Order:
 
 
 def sort_columns(order: Order) -> list[Column]:
-    """Sort expressions for ``orderBy`` / ``Window.orderBy``."""
-    return [e.desc() if desc else e.asc() for e, desc in order]
+    """Sort expressions for ``orderBy`` / ``Window.orderBy``.
+
+    Descending keys are negated, as in :func:`ordered_positions`, so that both
+    put NaN last.
+    """
+    return [(-e if desc else e).asc() for e, desc in order]
 
 
 def ordered_positions(df: DataFrame, order: Order, name: str, partitions: int | None = None) -> DataFrame:

@@ -106,8 +106,9 @@ def run_build_all_baselines(spark: SparkSession, data_dir: str, output_dir: str
     by_study = ["dataset_accession"]
     write_parquet(build.prepared, f"{out}/{PARSED_METADATA}", partition_by=by_study)
     write_parquet(build.long, f"{out}/{EXPRESSION_LONG}", partition_by=by_study)
-    prepared = spark.read.parquet(f"{out}/{PARSED_METADATA}")
-    long = spark.read.parquet(f"{out}/{EXPRESSION_LONG}")
+    # A partitioned table without rows has no files to infer a schema from.
+    prepared = spark.read.schema(build.prepared.schema).parquet(f"{out}/{PARSED_METADATA}")
+    long = spark.read.schema(build.long.schema).parquet(f"{out}/{EXPRESSION_LONG}")
     keys = build.matrix_keys
     validation = co.validate_join_keys(prepared, keys)
     write_parquet(
@@ -117,10 +118,11 @@ def run_build_all_baselines(spark: SparkSession, data_dir: str, output_dir: str
     lookup = rg.registry_lookup(raw.registry, raw.soft_records, raw.workbook_cells)
     write_parquet(lookup.filter(~F.col("known")), f"{out}/{UNKNOWN_STUDIES}")
     write_parquet(build.sheet_check, f"{out}/{REJECTED_WORKBOOKS}")
-    write_parquet(co.baseline_cohort(long, prepared, validation), f"{out}/{BASELINE_COHORT}", partition_by=by_study)
+    baseline = co.baseline_cohort(long, prepared, validation)
+    write_parquet(baseline, f"{out}/{BASELINE_COHORT}", partition_by=by_study)
     flagged = qa.flagged_annotation(long, prepared, validation)
     write_parquet(qa.study_qc_summary(build.rules, prepared, flagged), f"{out}/{STUDY_QC_SUMMARY}")
-    cohort = spark.read.parquet(f"{out}/{BASELINE_COHORT}").select(*co.COHORT_COLUMNS)
+    cohort = spark.read.schema(baseline.schema).parquet(f"{out}/{BASELINE_COHORT}").select(*co.COHORT_COLUMNS)
     return BuildOutputs(out, cohort, [])
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 ENTITY_SEPARATOR = "\n^"
 SAMPLE_ENTITY = "^SAMPLE"
-# Study accession in a family file name, e.g. GSX562420_family_p000.soft.gz.
+# Study accession in the name of a family file or of the folder that holds its parts, e.g. GSX562420_family_p000.soft.gz.
 ACCESSION_IN_NAME = r"([A-Za-z]+[0-9]+)_family"
 
 
@@ -22,7 +22,7 @@ def read_soft_family_files(spark: SparkSession, path: str) -> DataFrame:
     """Sample records of the SOFT family files under ``path`` (a folder or glob).
 
     Columns: source_file (the file's path), record_no (position of the record
-    among the file's samples, from 0), accession (from the file name),
+    among the file's samples, from 0), accession (from the name of the file or its folder),
     fetched_at (the file's modification time) and body (the record's text).
     """
     raw = (
@@ -45,7 +45,7 @@ def read_soft_family_files(spark: SparkSession, path: str) -> DataFrame:
     return samples.select(
         "source_file",
         (F.row_number().over(in_file) - 1).cast("int").alias("record_no"),
-        F.regexp_extract(F.element_at(F.split("source_file", "/"), -1), ACCESSION_IN_NAME, 1).alias("accession"),
+        F.regexp_extract("source_file", ACCESSION_IN_NAME, 1).alias("accession"),
         "fetched_at",
         "body",
     )

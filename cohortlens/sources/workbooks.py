@@ -73,18 +73,21 @@ def decode_workbook(content: bytes, sheets: set[str] | None = None) -> Iterator[
             if sheets is not None and name not in sheets:
                 continue
             with zf.open(part) as fh:
-                row_no = -1
-                for _, elem in ET.iterparse(fh, events=("end",)):
+                row_no = col = -1
+                for event, elem in ET.iterparse(fh, events=("start", "end")):
                     if elem.tag == f"{_NS_MAIN}row":
-                        elem.clear()
+                        if event == "start":
+                            row_no, col = int(elem.get("r") or row_no + 2) - 1, -1
+                        else:
+                            elem.clear()
                         continue
-                    if elem.tag != f"{_NS_MAIN}c":
+                    if elem.tag != f"{_NS_MAIN}c" or event == "start":
                         continue
                     ref = _REF.match(elem.get("r") or "")
                     if ref:
                         col, row_no = _column_index(ref.group(1)), int(ref.group(2)) - 1
-                    else:
-                        col = -1
+                    else:  # cells and rows may leave their reference out; they then follow the one before
+                        col += 1
                     kind = elem.get("t", "n")
                     v = elem.find(f"{_NS_MAIN}v")
                     num, text = None, None

@@ -26,6 +26,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -132,7 +133,9 @@ def _read_landing(spark: SparkSession, paths: IngestPaths, kind: str, schema: T.
     full = T.StructType(list(schema.fields) + [T.StructField(BATCH, T.LongType())])
     try:
         df = spark.read.schema(full).parquet(paths.landing(kind))
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
     return df.filter(F.col("accession").isin(*studies) & (F.col(BATCH) <= upto)).drop(BATCH)
 
@@ -183,7 +186,7 @@ def process_batch(spark: SparkSession, registry: DataFrame, paths: IngestPaths,
         rows, validation = PUBLISHERS[name](build)
         withheld = set()
         if validation is not None:
-            withheld = {r["dataset_accession"] for r in validation.filter(~F.col("passed")).collect()}
+            withheld = set(studies) - {r["dataset_accession"] for r in validation.filter("passed").collect()}
         _publish(spark, paths, name, rows, withheld, studies, batch_id)
 
 
@@ -221,21 +224,22 @@ def read_published(spark: SparkSession, state_dir: str, name: str) -> DataFrame
     """Current rows of a published table: each study's rows from the batch its pointer names.
 
     Withheld studies contribute nothing. The pointer table holds one row per
-    study, so the filter it becomes is bounded by the number of studies.
+    study, so it is small enough to broadcast.
     """
     paths = IngestPaths(state_dir)
     _, pointers = latest_snapshot(spark, paths.pointers(name))
     if pointers is None:
         return None
-    live = [(r["dataset_accession"], r[BATCH]) for r in pointers.filter("published").collect()]
-    if not live:
+    live = pointers.filter("published").select("dataset_accession", BATCH)
+    if live.isEmpty():
         return None
-    table = spark.read.parquet(paths.published(name))
-    cond = None
-    for acc, b in live:
-        c = (F.col("dataset_accession") == acc) & (F.col(BATCH) == b)
-        cond = c if cond is None else cond | c
-    return table.filter(cond).drop(BATCH)
+    try:
+        table = spark.read.parquet(paths.published(name))
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":  # raised for a table without rows
+            raise
+        return None
+    return table.join(F.broadcast(live), ["dataset_accession", BATCH], "left_semi").drop(BATCH)
 
 
 def run_ingest(spark: SparkSession, registry: DataFrame, state_dir: str, records_source: str | None,

@@ -89,3 +89,25 @@ def test_read_soft_family_files(spark, tmp_path):
         (1, "GSX000002", "^SAMPLE = S2\r\n!Sample_title = Pt2\r\n!Sample_geo_accession = S2"),
     ]
     assert os.path.basename(rows[0]["source_file"]) == path.name
+
+
+def test_cells_without_references_follow_the_one_before():
+    sheet = (
+        '<worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"><sheetData>'
+        '<row><c><v>1</v></c><c><v>2</v></c></row><row><c><v>3</v></c><c r="D2"><v>4</v></c><c><v>5</v></c></row></sheetData></worksheet>'
+    )
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as zf:
+        zf.writestr("xl/workbook.xml", WORKBOOK_XML)
+        zf.writestr("xl/_rels/workbook.xml.rels", RELS_XML)
+        zf.writestr("xl/worksheets/sheet1.xml", sheet)
+        zf.writestr("xl/worksheets/sheet2.xml", SHEET2_XML)
+    cells = [c[1:4] for c in decode_workbook(buf.getvalue(), {"FPKM"})]
+    assert cells == [(0, 0, 1.0), (0, 1, 2.0), (1, 0, 3.0), (1, 3, 4.0), (1, 4, 5.0)]
+
+
+def test_accession_from_the_folder_of_a_family_file(spark, tmp_path):
+    folder = tmp_path / "name=fetch17_GSX000003_family_p000"
+    folder.mkdir()
+    (folder / "part-0.txt").write_text("^SAMPLE = S1\n!Sample_title = made up\n")
+    assert [r["accession"] for r in read_soft_family_files(spark, str(tmp_path)).collect()] == ["GSX000003"]

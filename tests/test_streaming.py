@@ -85,3 +85,11 @@ def test_failing_study_is_withheld(spark, tmp_path):
     ingest.run_ingest(spark, registry, state, records_dir, cells_dir, ["cohort"], None)
     assert ingest.published_cohort(spark, state).count() == 0
     assert len(SAMPLES) == 8
+
+
+def test_cells_without_metadata_publish_an_empty_cohort(spark, tmp_path):
+    registry = spark.createDataFrame(registry_rows(), REGISTRY_SCHEMA)
+    cells_dir, state = str(tmp_path / "cells"), str(tmp_path / "state")
+    _write(spark, cell_rows(), CELL_SCHEMA, cells_dir)
+    ingest.run_ingest(spark, registry, state, None, cells_dir, ["cohort"], None)
+    assert ingest.published_cohort(spark, state).count() == 0
