@@ -1,7 +1,8 @@
 """Quality counts over the cohort build, and the data tests of the staged tables.
 
-The fourteen QC metrics come from two aggregations: one over the (small)
-parsed metadata and one pass over the annotated rows. The annotated rows
+The fourteen QC metrics come from the (small) parsed metadata and the annotated
+rows. Those are first reduced to a row per sample and a row per gene, so that
+distinct counts never copy or shuffle the annotated rows themselves. They
 carry two flags — ``long_once`` marks one copy of each long row (a key shared
 by several samples repeats its rows), ``in_cohort`` marks cohort rows — so
 the long-expression, annotated and cohort metrics need no second join.
@@ -9,6 +10,8 @@ the long-expression, annotated and cohort metrics need no second join.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -61,8 +64,7 @@ def flagged_annotation(long: DataFrame, prepared: DataFrame, validation: DataFra
     ).drop("_first", "_passed")
 
 
-def _metadata_aggs(approx: bool) -> list[Column]:
-    distinct = _distinct(approx)
+def _metadata_aggs(distinct: Callable[[str], Column] = F.count_distinct) -> list[Column]:
     return [
         F.count(F.lit(1)).alias("parsed_metadata_rows"),
         distinct("sample_id").alias("parsed_metadata_unique_samples"),
@@ -70,28 +72,45 @@ def _metadata_aggs(approx: bool) -> list[Column]:
     ]
 
 
-def _annotation_aggs(approx: bool) -> list[Column]:
-    distinct = _distinct(approx)
+def _row_aggs() -> list[Column]:
     cohort = F.col("in_cohort")
     return [
         F.count_if("long_once").alias("expression_long_rows"),
-        distinct("expression_sample_key").alias("expression_unique_expression_keys"),
-        distinct("gene_id").alias("expression_unique_genes"),
         F.count(F.lit(1)).alias("merged_rows"),
-        distinct("sample_id").alias("merged_unique_samples"),
         F.count_if(F.col("response_label").isNull()).alias("merged_null_response_label_rows"),
         F.count_if(F.col("timepoint").isNull()).alias("merged_null_timepoint_rows"),
         F.count_if(cohort).alias("baseline_rows"),
-        distinct(F.when(cohort, F.col("sample_id"))).alias("baseline_unique_samples"),
-        distinct(F.when(cohort, F.col("gene_id"))).alias("baseline_unique_genes"),
         F.count_if(cohort & F.col("expression").isNull()).alias("baseline_null_expression_rows"),
     ]
 
 
-def _distinct(approx: bool):
-    if approx:
-        return lambda c: F.approx_count_distinct(c, rsd=0.01)
-    return lambda c: F.count_distinct(c)
+ROW_COUNTS = [
+    "expression_long_rows", "merged_rows", "merged_null_response_label_rows", "merged_null_timepoint_rows",
+    "baseline_rows", "baseline_null_expression_rows",
+]
+SAMPLE_COUNTS = ["expression_unique_expression_keys", "merged_unique_samples", "baseline_unique_samples"]
+GENE_COUNTS = ["expression_unique_genes", "baseline_unique_genes"]
+
+
+def _sample_counts(flagged: DataFrame, keys: list[str]) -> DataFrame:
+    """Row counts and distinct samples and keys, from one small row per sample and key."""
+    cohort = F.bool_or("in_cohort").alias("in_cohort")
+    per_sample = flagged.groupBy(*keys, "expression_sample_key", "sample_id").agg(*_row_aggs(), cohort)
+    return per_sample.groupBy(*keys).agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ROW_COUNTS],
+        F.count_distinct("expression_sample_key").alias("expression_unique_expression_keys"),
+        F.count_distinct("sample_id").alias("merged_unique_samples"),
+        F.count_distinct(F.when(F.col("in_cohort"), F.col("sample_id"))).alias("baseline_unique_samples"),
+    )
+
+
+def _gene_counts(flagged: DataFrame, keys: list[str]) -> DataFrame:
+    """Distinct genes of all rows and of the cohort, from one row per gene."""
+    per_gene = flagged.groupBy(*keys, "gene_id").agg(F.bool_or("in_cohort").alias("in_cohort"))
+    return per_gene.groupBy(*keys).agg(
+        F.count("gene_id").alias("expression_unique_genes"),
+        F.count(F.when(F.col("in_cohort"), F.col("gene_id"))).alias("baseline_unique_genes"),
+    )
 
 
 def _as_metric_rows(wide: DataFrame, keys: list[str], value_type: str, names: list[str] | None = None) -> DataFrame:
@@ -111,45 +130,55 @@ def _as_metric_rows(wide: DataFrame, keys: list[str], value_type: str, names: li
     return stacked.select(*keys, "m.ord", "m.metric", "m.value")
 
 
-def qc_summary(prepared: DataFrame, flagged: DataFrame, approx: bool = False) -> DataFrame:
+def qc_summary(prepared: DataFrame, flagged: DataFrame) -> DataFrame:
     """The fourteen QC counts, all studies pooled, as (ord, metric, value) rows."""
-    value_type = "double" if approx else "bigint"
-    meta = _as_metric_rows(prepared.agg(*_metadata_aggs(approx)), [], value_type, METRICS[:3])
-    rows = _as_metric_rows(flagged.agg(*_annotation_aggs(approx)), [], value_type, METRICS[3:])
-    return meta.unionByName(rows)
+    return (
+        _as_metric_rows(prepared.agg(*_metadata_aggs()), [], "bigint", METRICS[:3])
+        .unionByName(_as_metric_rows(_sample_counts(flagged, []), [], "bigint", ROW_COUNTS + SAMPLE_COUNTS))
+        .unionByName(_as_metric_rows(_gene_counts(flagged, []), [], "bigint", GENE_COUNTS))
+    )
+
+
+def approx_qc_summary(prepared: DataFrame, flagged: DataFrame) -> DataFrame:
+    """The QC counts with distinct counts estimated by sketches, in one pass over the annotated rows."""
+
+    def distinct(column: str | Column) -> Column:
+        return F.approx_count_distinct(column, rsd=0.01)
+
+    cohort = F.col("in_cohort")
+    rows = flagged.agg(
+        *_row_aggs(),
+        distinct("expression_sample_key").alias("expression_unique_expression_keys"),
+        distinct("gene_id").alias("expression_unique_genes"),
+        distinct("sample_id").alias("merged_unique_samples"),
+        distinct(F.when(cohort, F.col("sample_id"))).alias("baseline_unique_samples"),
+        distinct(F.when(cohort, F.col("gene_id"))).alias("baseline_unique_genes"),
+    )
+    return _as_metric_rows(prepared.agg(*_metadata_aggs(distinct)), [], "double", METRICS[:3]).unionByName(
+        _as_metric_rows(rows, [], "double", METRICS[3:])
+    )
 
 
 def study_qc_summary(rules: DataFrame, prepared: DataFrame, flagged: DataFrame) -> DataFrame:
     """The fourteen QC counts per registered study; a study absent from a table gets 0."""
-    meta = prepared.groupBy("dataset_accession").agg(*_metadata_aggs(False))
-    rows = flagged.groupBy("dataset_accession").agg(*_annotation_aggs(False))
-    studies = rules.select(F.col("accession").alias("dataset_accession"))
-    wide = studies.join(meta, "dataset_accession", "left").join(rows, "dataset_accession", "left").na.fill(0, METRICS)
-    return _as_metric_rows(wide, ["dataset_accession"], "bigint")
+    study = ["dataset_accession"]
+    wide = rules.select(F.col("accession").alias("dataset_accession"))
+    for counts in (prepared.groupBy(*study).agg(*_metadata_aggs()), _sample_counts(flagged, study), _gene_counts(flagged, study)):
+        wide = wide.join(counts, study, "left")
+    return _as_metric_rows(wide.na.fill(0, METRICS), study, "bigint")
 
 
 def run_summary(prepared: DataFrame, flagged: DataFrame) -> DataFrame:
-    """One row: sizes of the three written tables and the cohort's samples and genes.
-
-    Metadata and annotated rows are tagged and unioned so that one aggregate
-    yields the whole row.
-    """
-    tagged = prepared.select(
-        F.lit(True).alias("_meta"), F.lit(False).alias("long_once"), F.lit(False).alias("in_cohort"),
-        F.lit(None).cast("string").alias("sample_id"), F.lit(None).cast("string").alias("gene_id"),
-    ).unionByName(
-        flagged.select(F.lit(False).alias("_meta"), "long_once", "in_cohort", "sample_id", "gene_id")
-    )
-    cohort = F.col("in_cohort")
-    return tagged.agg(
-        F.count_if("_meta").alias("parsed_metadata_rows"),
-        F.count_if("long_once").alias("expression_long_rows"),
-        F.count_if(cohort).alias("baseline_rows"),
-        F.count_distinct(F.when(cohort, F.col("sample_id"))).alias("baseline_samples"),
-        F.count_distinct(F.when(cohort, F.col("gene_id"))).alias("baseline_genes"),
-    ).select(
-        *[F.col(c).cast("bigint").alias(c) for c in
-          ["parsed_metadata_rows", "expression_long_rows", "baseline_rows", "baseline_samples", "baseline_genes"]]
+    """One row: sizes of the three written tables and the cohort's samples and genes."""
+    names = {
+        "parsed_metadata_rows": "parsed_metadata_rows",
+        "expression_long_rows": "expression_long_rows",
+        "baseline_rows": "baseline_rows",
+        "baseline_unique_samples": "baseline_samples",
+        "baseline_unique_genes": "baseline_genes",
+    }
+    return qc_summary(prepared, flagged).agg(
+        *[F.max(F.when(F.col("metric") == m, F.col("value"))).alias(name) for m, name in names.items()]
     )
 
 
@@ -182,14 +211,20 @@ def sample_key_coverage(prepared: DataFrame, keys: DataFrame) -> DataFrame:
 
 def study_gene_coverage(flagged: DataFrame) -> DataFrame:
     """Per study with long rows: workbooks, genes, valued cells and what reaches the cohort."""
-    cohort = F.col("in_cohort")
-    return flagged.groupBy("dataset_accession").agg(
-        F.count_distinct("source_file").alias("workbooks"),
-        F.count_distinct("gene_id").alias("genes"),
+    study = ["dataset_accession"]
+    per_sample = flagged.groupBy(*study, "source_file", "sample_id").agg(
         F.count_if(F.col("long_once") & F.col("expression").isNotNull()).alias("valued_cells"),
-        F.count_distinct(F.when(cohort, F.col("sample_id"))).alias("cohort_samples"),
-        F.count_distinct(F.when(cohort, F.col("gene_id"))).alias("cohort_genes"),
-        F.count_if(cohort).alias("cohort_rows"),
+        F.count_if("in_cohort").alias("cohort_rows"),
+    )
+    counts = per_sample.groupBy(*study).agg(
+        F.count_distinct("source_file").alias("workbooks"),
+        F.sum("valued_cells").alias("valued_cells"),
+        F.count_distinct(F.when(F.col("cohort_rows") > 0, F.col("sample_id"))).alias("cohort_samples"),
+        F.sum("cohort_rows").alias("cohort_rows"),
+    )
+    return counts.join(_gene_counts(flagged, study), study).select(
+        *study, "workbooks", F.col("expression_unique_genes").alias("genes"), "valued_cells", "cohort_samples",
+        F.col("baseline_unique_genes").alias("cohort_genes"), "cohort_rows",
     )
 
 

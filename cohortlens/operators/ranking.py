@@ -2,10 +2,10 @@
 
 ``Window.orderBy`` without ``partitionBy`` sends every row to one task. For a
 total order over a table that grows with the data (samples, for instance),
-:func:`ordered_positions` range-partitions the rows instead, counts each range
-(one tiny row per partition), turns the counts into offsets, and numbers the
-rows inside each range. Top-k lists use ``orderBy().limit(k)``, which Spark
-runs as a per-partition top-k followed by a merge of k rows per partition.
+:func:`ordered_positions` sorts the table by ranges instead, counts each range
+(one tiny row per partition), and turns the counts into offsets. Top-k lists
+use ``orderBy().limit(k)``, which Spark runs as a per-partition top-k followed
+by a merge of k rows per partition.
 
 An order is a list of ``(expression, descending)`` pairs and must be total
 (end it with a unique column).
@@ -13,12 +13,12 @@ An order is a list of ``(expression, descending)`` pairs and must be total
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 SCORE_DECIMALS = 9
+# monotonically_increasing_id counts the rows of a partition in its lower bits.
+ROW_BITS = 33
 
 Order = list[tuple[Column, bool]]
 
@@ -46,58 +46,28 @@ def sort_columns(order: Order) -> list[Column]:
     return [(-e if desc else e).asc() for e, desc in order]
 
 
-def ordered_positions(df: DataFrame, order: Order, name: str, partitions: int | None = None) -> DataFrame:
+def ordered_positions(df: DataFrame, order: Order, name: str) -> DataFrame:
     """Add ``name`` = 1..n following ``order``.
 
-    The input is persisted (it is read three times: a count, a sample and the
-    numbering). A sample of the order keys (a few rows per range, collected to
-    the driver) gives range bounds, which become literals of the plan, so every task and
-    every re-run puts a row in the same range. Each range is numbered in its
-    own task; only one count per range passes through a window. Descending
-    keys must be numeric (they are negated).
+    The sorted rows carry their partition and their place in it. They are
+    checkpointed, so that the counts and the numbering read the same ranges
+    even if an executor is lost in between. Descending keys must be numeric
+    (they are negated).
     """
-    spark = df.sparkSession
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    key = F.struct(*[(-e if desc else e).alias(f"_k{i}") for i, (e, desc) in enumerate(order)])
-    keyed = df.withColumn("_key", key).persist(StorageLevel.MEMORY_AND_DISK)
-    bounds = _range_bounds(keyed, n_parts)
-    if bounds:
-        literal = F.array(*[F.struct(*[F.lit(v).alias(f"_k{i}") for i, v in enumerate(b)]) for b in bounds])
-        bucket = F.size(F.filter(literal.cast(T.ArrayType(keyed.schema["_key"].dataType)), lambda b: b < F.col("_key")))
-    else:
-        bucket = F.lit(0)
-    ranged = keyed.withColumn("_bucket", bucket)
-    counts = ranged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_bucket",
-        F.coalesce(
-            F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_offset"),
+    ranged = df.orderBy(*sort_columns(order)).withColumn("_id", F.monotonically_increasing_id()).checkpoint()
+    ranged = ranged.withColumn("_range", F.shiftright("_id", ROW_BITS))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n")).select(
+        "_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
     )
-    within = Window.partitionBy("_bucket").orderBy("_key")
+    place = F.col("_id").bitwiseAND(F.lit((1 << ROW_BITS) - 1))
     return (
-        ranged.join(F.broadcast(offsets), "_bucket")
-        .withColumn(name, (F.col("_offset") + F.row_number().over(within)).cast("bigint"))
-        .drop("_bucket", "_offset", "_key")
+        ranged.join(F.broadcast(offsets), "_range")
+        .withColumn(name, (F.col("_offset") + place + 1).cast("bigint"))
+        .drop("_range", "_offset", "_id")
     )
 
 
-def _range_bounds(keyed: DataFrame, n_parts: int, per_range: int = 20) -> list[tuple]:
-    """Up to ``n_parts - 1`` ascending bounds from a seeded sample of ``_key``."""
-    if n_parts <= 1:
-        return []
-    total = keyed.count()
-    if total <= n_parts:
-        return []
-    fraction = min(1.0, per_range * n_parts / total)
-    sample = sorted(tuple(r["_key"]) for r in keyed.select("_key").sample(fraction=fraction, seed=17).collect())
-    if not sample:
-        return []
-    step = len(sample) / n_parts
-    picked = [sample[int(step * i)] for i in range(1, n_parts)]
-    return sorted(set(picked))
-
-
 def top_k(df: DataFrame, order: Order, k: int, name: str = "rank") -> DataFrame:
     """The first ``k`` rows in ``order`` with positions 1..k (k bounds the single window)."""
     cols = sort_columns(order)

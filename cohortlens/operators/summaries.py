@@ -1,19 +1,13 @@
 """Per-sample and per-group summaries of the cohort, and box-plot numbers.
 
-Exact quantiles interpolate linearly at p * (n - 1) of the sorted values, as
-NumPy does. Groups of at most ``EXACT_BUFFER_LIMIT`` values use Spark's
-``percentile``, which buffers a group's values in one task; larger groups are
-ranked by a range-partitioned sort instead (:func:`exact_quantiles`), so a
-group holding a large share of all rows is spread over many tasks and only the
-few order statistics each quantile needs are kept. The approximate variants
-keep exact quantiles for groups of at most ``EXACT_LIMIT`` values and use
-``percentile_approx`` above.
+Quantiles are exact for groups of any size and interpolate linearly at
+p * (n - 1) of the sorted values, as NumPy does. No task holds a group's values:
+an approximate sketch brackets each quantile, and only the distinct values
+inside the brackets are counted one by one (:func:`exact_quantiles`).
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,13 +16,12 @@ from cohortlens.session import broadcast_if_small
 
 QUARTILES = [0.25, 0.5, 0.75]
 WHISKER_SPAN = 1.5
-# Groups up to this size get exact quantiles from Spark's percentile, which
-# holds the group's values in one task; larger groups are ranked by a sort.
-EXACT_BUFFER_LIMIT = 100_000
-# Groups up to this size get exact quantiles in the approximate summaries.
-EXACT_LIMIT = 10_000
-# percentile_approx accuracy: rank error at most n / APPROX_ACCURACY.
-APPROX_ACCURACY = 100_000
+# The sketch's rank error is at most n / SKETCH_ACCURACY; brackets reach BRACKET
+# of a group's ranks to either side, several times that error.
+SKETCH_ACCURACY = 10_000
+BRACKET = 5 / SKETCH_ACCURACY
+# Size of the distinct-count sketches, as a power of two: a relative error of about 0.4 %.
+SKETCH_BITS = 16
 # Groups of gene and label are bounded by the gene universe; up to this many
 # group rows are broadcast back to the values.
 MAX_BROADCAST_GROUPS = 1_000_000
@@ -61,16 +54,15 @@ def _summary_rows(cohort: DataFrame) -> DataFrame:
     return cohort.filter(F.col("sample_id").isNotNull() & F.col("response_label").isNotNull())
 
 
-def sample_summary(cohort: DataFrame, buffer_limit: int = EXACT_BUFFER_LIMIT) -> DataFrame:
-    """Per sample on raw values: distinct genes, mean, exact median, share of zeros."""
+def _sample_summary(cohort: DataFrame, n_genes: Column) -> DataFrame:
     keys = ["sample_id", "response_label"]
     rows = _summary_rows(cohort)
     stats = rows.groupBy(*keys).agg(
-        F.count_distinct("gene_id").alias("n_genes"),
+        n_genes.alias("n_genes"),
         F.avg("expression").alias("mean_expression"),
         (F.count_if(F.col("expression") == 0) / F.count(F.lit(1))).alias("zero_fraction"),
     )
-    medians = exact_quantiles(rows, keys, "expression", [0.5], buffer_limit).select(
+    medians = exact_quantiles(rows, keys, "expression", [0.5]).select(
         *keys, F.col("_q")[0].alias("median_expression")
     )
     per_sample = stats.join(medians, keys, "left").select(
@@ -79,83 +71,70 @@ def sample_summary(cohort: DataFrame, buffer_limit: int = EXACT_BUFFER_LIMIT) ->
     return ordered_positions(per_sample, column_order("response_label", "sample_id"), "position")
 
 
-def _interpolate(at: Callable[[Column], Column], h: Column) -> Column:
-    """Linear interpolation at position ``h`` between the values ``at(floor)`` and ``at(ceil)``."""
-    lo, hi = F.floor(h), F.ceil(h)
-    lo_v, hi_v = at(lo), at(hi)
-    return F.when((lo == hi) | (lo_v == hi_v), lo_v).otherwise((hi - h) * lo_v + (h - lo) * hi_v)
-
+def sample_summary(cohort: DataFrame) -> DataFrame:
+    """Per sample on raw values: distinct genes, mean, exact median, share of zeros."""
+    return _sample_summary(cohort, F.count_distinct("gene_id"))
 
-def _ranked_quantiles(rows: DataFrame, keys: list[str], value: str, probs: list[float]) -> DataFrame:
-    """Exact quantiles of large groups from global sort positions.
 
-    ``rows`` carry the group size ``n``. Each row's rank in its group is its
-    position in the (keys, value) order minus the group's first position; only
-    rows at the ranks floor(p (n - 1)) and ceil(p (n - 1)) are gathered, at most
-    two per quantile and group.
-    """
-    positioned = ordered_positions(rows, column_order(*keys, value), "_pos")
-    starts = positioned.groupBy(*keys).agg(F.min("_pos").alias("_start"))
-    ranked = positioned.join(broadcast_if_small(starts, MAX_BROADCAST_GROUPS), keys).withColumn(
-        "_rank", F.col("_pos") - F.col("_start")
-    )
-    h = [F.lit(p) * (F.col("n") - 1) for p in probs]
-    needed = F.array(*[F.floor(x) for x in h], *[F.ceil(x) for x in h])
-    picked = ranked.filter(F.array_contains(needed, F.col("_rank"))).groupBy(*keys).agg(
-        F.first("n").alias("n"), F.map_from_entries(F.collect_list(F.struct("_rank", value))).alias("_at")
-    )
+def approx_sample_summary(cohort: DataFrame) -> DataFrame:
+    """The sample summary with the distinct genes estimated by a sketch, which spares a shuffle of all pairs."""
+    genes = F.hll_sketch_estimate(F.hll_sketch_agg("gene_id", F.lit(SKETCH_BITS)))
+    return _sample_summary(cohort, F.coalesce(genes, F.lit(0)).cast("bigint"))
 
-    def at(rank: Column) -> Column:
-        return F.element_at(F.col("_at"), rank.cast("bigint"))
 
-    return picked.select(
-        *keys, "n", F.array(*[_interpolate(at, F.lit(p) * (F.col("n") - 1)) for p in probs]).alias("_q")
+def _brackets(rows: DataFrame, keys: list[str], value: str, probs: list[float]) -> DataFrame:
+    """Per group: its size ``n`` and in ``_edges`` a low and a high value around each quantile."""
+    edges = [min(1.0, max(0.0, p + side)) for p in probs for side in (-BRACKET, BRACKET)]
+    return rows.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"), F.percentile_approx(value, edges, SKETCH_ACCURACY).alias("_edges")
     )
 
 
-def exact_quantiles(
-    values: DataFrame, keys: list[str], value: str, probs: list[float], buffer_limit: int = EXACT_BUFFER_LIMIT
-) -> DataFrame:
+def exact_quantiles(values: DataFrame, keys: list[str], value: str, probs: list[float]) -> DataFrame:
     """Per group of ``keys``: ``n`` non-null values and their exact quantiles ``_q``.
 
-    Groups of at most ``buffer_limit`` values use Spark's ``percentile``; the
-    others are ranked by a distributed sort. Groups without a value are absent.
+    The brackets cut a group's values into runs: one for each distinct value
+    inside a bracket, and one for each stretch between brackets, of which the
+    count and both ends are kept. A quantile's neighbours are values inside its
+    bracket or the ends of the runs beside it. Groups without a value are absent.
     """
     rows = values.filter(F.col(value).isNotNull()).select(*keys, value)
-    grid = F.array(*[F.lit(p) for p in probs])
-    sizes = broadcast_if_small(rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")), MAX_BROADCAST_GROUPS)
-    if sizes.filter(F.col("n") > buffer_limit).limit(1).count() == 0:
-        return rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.percentile(value, grid).alias("_q"))
-    sized = rows.join(sizes, keys)
-    small = sized.filter(F.col("n") <= buffer_limit).groupBy(*keys).agg(
-        F.first("n").alias("n"), F.percentile(value, grid).alias("_q")
+    brackets = broadcast_if_small(_brackets(rows, keys, value, probs), MAX_BROADCAST_GROUPS)
+    v, edges = F.col(value), F.col("_edges")
+    inside, passed = F.lit(False), F.lit(0)
+    for i in range(0, 2 * len(probs), 2):
+        inside = inside | v.between(edges[i], edges[i + 1])
+        passed = passed + (v >= edges[i]).cast("int") + (v > edges[i + 1]).cast("int")
+    runs = rows.join(brackets, keys).groupBy(*keys, passed.alias("_stretch"), F.when(inside, v).alias("_value")).agg(
+        F.first("n").alias("n"), F.count(F.lit(1)).alias("_count"), F.min(v).alias("_low"), F.max(v).alias("_high")
     )
-    large = _ranked_quantiles(sized.filter(F.col("n") > buffer_limit), keys, value, probs)
-    return small.unionByName(large)
-
-
-def _with_group_size(values: DataFrame, keys: list[str], value: str) -> DataFrame:
-    sizes = values.filter(F.col(value).isNotNull()).groupBy(*keys).agg(F.count(F.lit(1)).alias("_size"))
-    return values.join(broadcast_if_small(sizes, MAX_BROADCAST_GROUPS), keys)
+    upto = Window.partitionBy(*keys).orderBy("_low").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    runs = runs.withColumn("_end", F.sum("_count").over(upto)).withColumn("_begin", F.col("_end") - F.col("_count"))
 
-
-def _hybrid_quantiles(value: str, probs: list[float]) -> F.Column:
-    small = F.col("_size") <= EXACT_LIMIT
-    exact = F.percentile(F.when(small, F.col(value)), F.array(*[F.lit(p) for p in probs]))
-    approx = F.percentile_approx(F.when(~small, F.col(value)), F.array(*[F.lit(p) for p in probs]), APPROX_ACCURACY)
-    return F.coalesce(exact, approx.cast("array<double>"))
+    def at(rank: Column) -> Column:
+        holds = (F.col("_begin") <= rank) & (rank < F.col("_end"))
+        end = F.when((rank == F.col("_begin")) | (F.col("_low") == F.col("_high")), F.col("_low")).when(
+            rank == F.col("_end") - 1, F.col("_high")
+        )
+        lost = F.raise_error(F.lit("a quantile lies outside its bracket")).cast("double")
+        return F.max(F.when(holds, F.when(end.isNotNull(), end).otherwise(lost)))
+
+    places = [F.lit(p) * (F.col("n") - 1) for p in probs]
+    found = runs.groupBy(*keys).agg(
+        F.first("n").alias("n"),
+        *[at(F.floor(h)).alias(f"_floor{i}") for i, h in enumerate(places)],
+        *[at(F.ceil(h)).alias(f"_ceil{i}") for i, h in enumerate(places)],
+    )
+    return found.select(
+        *keys, "n",
+        F.array(*[_interpolate(F.col(f"_floor{i}"), F.col(f"_ceil{i}"), h) for i, h in enumerate(places)]).alias("_q"),
+    )
 
 
-def approx_sample_summary(cohort: DataFrame) -> DataFrame:
-    """Sample summary with an approximate median and approximate distinct gene count."""
-    rows = _with_group_size(_summary_rows(cohort), ["sample_id", "response_label"], "expression")
-    per_sample = rows.groupBy("sample_id", "response_label").agg(
-        F.approx_count_distinct("gene_id", rsd=0.005).alias("n_genes"),
-        F.avg("expression").alias("mean_expression"),
-        _hybrid_quantiles("expression", [0.5])[0].alias("median_expression"),
-        (F.count_if(F.col("expression") == 0) / F.count(F.lit(1))).alias("zero_fraction"),
-    )
-    return ordered_positions(per_sample, column_order("response_label", "sample_id"), "position")
+def _interpolate(low: Column, high: Column, place: Column) -> Column:
+    """The value at ``place`` between the values at the whole places below and above it."""
+    share = place - F.floor(place)
+    return F.when(low == high, low).otherwise((1 - share) * low + share * high)
 
 
 def group_values(logged: DataFrame) -> DataFrame:
@@ -206,27 +185,11 @@ def _box_from_quartiles(values: DataFrame, quartiles: DataFrame, keys: list[str]
     )
 
 
-def boxplot_stats(
-    logged: DataFrame,
-    keys: list[str] | None = None,
-    value: str = "log2_expression",
-    buffer_limit: int = EXACT_BUFFER_LIMIT,
-) -> DataFrame:
+def boxplot_stats(logged: DataFrame, keys: list[str] | None = None, value: str = "log2_expression") -> DataFrame:
     """Quartiles, whiskers and outlier count per gene and label, with exact quantiles."""
     keys = keys or GROUP_KEYS
     values = logged.filter(F.col(value).isNotNull()).select(*keys, value)
-    q = exact_quantiles(values, keys, value, QUARTILES, buffer_limit)
-    quartiles = q.select(*keys, "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
-                         F.col("_q")[2].alias("q3"))
-    return _box_from_quartiles(values, quartiles, keys, value)
-
-
-def approx_boxplot_stats(logged: DataFrame, keys: list[str] | None = None, value: str = "log2_expression") -> DataFrame:
-    """Box-plot numbers with approximate quartiles for large groups; n stays exact."""
-    keys = keys or GROUP_KEYS
-    values = logged.filter(F.col(value).isNotNull()).select(*keys, value)
-    sized = _with_group_size(values, keys, value)
-    q = sized.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), _hybrid_quantiles(value, QUARTILES).alias("_q"))
+    q = exact_quantiles(values, keys, value, QUARTILES)
     quartiles = q.select(*keys, "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
                          F.col("_q")[2].alias("q3"))
     return _box_from_quartiles(values, quartiles, keys, value)

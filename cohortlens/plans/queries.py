@@ -130,7 +130,7 @@ def qc_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     b = _build(spark, data_dir)
-    return qa.qc_summary(b.prepared, b.flagged, approx=True)
+    return qa.approx_qc_summary(b.prepared, b.flagged)
 
 
 def study_qc_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -217,7 +217,8 @@ def boxplot_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_boxplot_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sm.approx_boxplot_stats(_build(spark, data_dir).logged)
+    """Box plots that may be approximate; exact quantiles hold for groups of any size, so these are exact."""
+    return boxplot_stats(spark, data_dir)
 
 
 def candidate_report(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:

@@ -3,17 +3,19 @@
 import random
 
 import numpy as np
+import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from cohortlens.operators.ranking import column_order, ordered_positions, score_order, top_k
-from cohortlens.operators.summaries import approx_boxplot_stats, boxplot_stats, exact_quantiles, sample_summary
+from cohortlens.operators.summaries import boxplot_stats, exact_quantiles
 
 
 def test_ordered_positions_match_sorted_order(spark):
     rng = random.Random(3)
     rows = [(f"g{i:04d}", rng.choice([0.5, 1.0, 1.0 + 1e-12, 2.0, rng.random()])) for i in range(1500)]
     df = spark.createDataFrame(rows, "gene_id string, score double").repartition(7)
-    got = {r["gene_id"]: r["rank"] for r in ordered_positions(df, score_order("score", "gene_id"), "rank", 6).collect()}
+    got = {r["gene_id"]: r["rank"] for r in ordered_positions(df, score_order("score", "gene_id"), "rank").collect()}
     expected = sorted(rows, key=lambda r: (-round(r[1], 9), r[0]))
     assert got == {g: i + 1 for i, (g, _) in enumerate(expected)}
 
@@ -21,7 +23,7 @@ def test_ordered_positions_match_sorted_order(spark):
 def test_ordered_positions_on_two_text_keys(spark):
     rows = [(random.Random(i).choice(["non_responder", "responder"]), f"S{i:03d}") for i in range(300)]
     df = spark.createDataFrame(rows, "label string, sample_id string")
-    got = {r["sample_id"]: r["p"] for r in ordered_positions(df, column_order("label", "sample_id"), "p", 5).collect()}
+    got = {r["sample_id"]: r["p"] for r in ordered_positions(df, column_order("label", "sample_id"), "p").collect()}
     assert got == {s: i + 1 for i, (_, s) in enumerate(sorted(rows))}
 
 
@@ -44,53 +46,34 @@ def test_boxplot_examples(spark):
     assert got["C"] == (1, 5.0, 5.0, 5.0, 5.0, 5.0, 0)
 
 
-def test_approx_boxplot_within_bounds(spark):
-    rng = np.random.default_rng(5)
-    big = rng.lognormal(size=30_000).round(3)
-    df = _groups(spark, {"big": big.tolist(), "small": [1, 2, 3, 4, 100]})
-    got = {r["gene_id"]: r for r in approx_boxplot_stats(df).collect()}
-    assert tuple(got["small"])[2:] == (5, 2.0, 3.0, 4.0, 1.0, 4.0, 1)
-    r = got["big"]
-    for p, name in ((0.25, "q1"), (0.5, "median"), (0.75, "q3")):
-        lo, hi = np.quantile(big, [p - 0.01, p + 0.01])
-        assert lo <= r[name] <= hi
-    lo_fence = r["q1"] - 1.5 * (r["q3"] - r["q1"])
-    hi_fence = r["q3"] + 1.5 * (r["q3"] - r["q1"])
-    assert r["whisker_low"] == min(r["q1"], big[big >= lo_fence].min())
-    assert r["whisker_high"] == max(r["q3"], big[big <= hi_fence].max())
-    assert r["n_outliers"] == int(((big < r["whisker_low"]) | (big > r["whisker_high"])).sum())
-    assert r["n"] == len(big)
-
-
-def test_exact_quantiles_of_large_groups_match_numpy(spark):
-    # A hot group with many ties, a mid-size group, a two-value group, a
-    # single value and a group whose values are all null.
+@pytest.fixture(scope="module")
+def uneven_groups():
+    """Groups of one to five values, heavy ties, and a large group whose brackets hold few of its values."""
     rng = np.random.default_rng(11)
-    groups = {
-        "hot": rng.integers(0, 40, size=4000).astype(float),
-        "mid": rng.normal(size=257).round(4),
-        "pair": np.array([3.0, -1.5]),
-        "one": np.array([7.25]),
-    }
-    rows = [(g, float(v)) for g, vals in groups.items() for v in vals] + [("nulls", None), ("nulls", None)]
-    df = spark.createDataFrame(rows, "g string, v double").repartition(5)
-    probs = [0.1, 0.25, 0.5, 0.75, 0.9]
-    for limit in (1, 300, 100_000):
-        got = {r["g"]: (r["n"], r["_q"]) for r in exact_quantiles(df, ["g"], "v", probs, limit).collect()}
-        assert set(got) == set(groups)
-        for g, vals in groups.items():
-            n, q = got[g]
-            assert n == len(vals)
-            assert np.allclose(q, np.quantile(vals, probs), rtol=1e-12, atol=1e-12)
-
-
-def test_boxplot_and_median_are_the_same_on_either_quantile_path(spark):
-    rng = np.random.default_rng(2)
-    rows = [
-        (f"g{i % 7}", str(rng.choice(["responder", "non_responder"])), f"S{i % 23:02d}", round(float(rng.normal()), 2))
-        for i in range(3000)
-    ] + [("g0", "responder", "S00", None)]
-    df = spark.createDataFrame(rows, "gene_id string, response_label string, sample_id string, log2_expression double")
-    assert sorted(boxplot_stats(df, buffer_limit=50).collect()) == sorted(boxplot_stats(df).collect())
-    cohort = df.withColumnRenamed("log2_expression", "expression")
-    assert sorted(sample_summary(cohort, buffer_limit=10).collect()) == sorted(sample_summary(cohort).collect())
+    groups = {f"tiny{n}": rng.normal(size=n).round(3) for n in range(1, 6)}
+    groups["ties"] = rng.integers(0, 4, size=4000).astype(float)
+    groups["equal"] = np.full(500, 2.5)
+    groups["large"] = np.r_[rng.lognormal(size=150_000), np.zeros(30_000)]
+    return groups
+
+
+def test_exact_quantiles_match_numpy(spark, uneven_groups):
+    frame = pd.DataFrame([(g, v) for g, values in uneven_groups.items() for v in values], columns=["g", "v"])
+    df = spark.createDataFrame(frame).union(spark.createDataFrame([("nulls", None)], "g string, v double")).repartition(5)
+    probs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 1.0]
+    got = {r["g"]: (r["n"], r["_q"]) for r in exact_quantiles(df, ["g"], "v", probs).collect()}
+    assert set(got) == set(uneven_groups)
+    for g, values in uneven_groups.items():
+        assert got[g][0] == len(values)
+        assert np.allclose(got[g][1], np.quantile(values, probs), rtol=1e-12, atol=1e-12), g
+
+
+def test_positions_do_not_depend_on_the_partition_count(spark):
+    rows = spark.range(20_000).select(F.xxhash64("id").alias("key"))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "2000")
+    try:
+        got = ordered_positions(rows, column_order("key"), "p").toPandas().sort_values("key")
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert got["p"].tolist() == list(range(1, 20_001))
