@@ -24,15 +24,15 @@ HIDDEN = re.compile(r"<!--.*?-->|<(script|style|noscript|template|head)\b.*?</\1
 TITLE = re.compile(r"<title[^>]*>(.*?)</title\s*>", re.I | re.S)
 BREAK = re.compile(r"<(?:/?(?:p|div|h[1-6]|li|ul|ol|tr|table|article|section|nav|header|footer|aside|main|blockquote|pre)|br|hr)\b[^>]*>", re.I)
 TAG = re.compile(r"<[a-zA-Z/!?][^>]*>")
-BLANKS = re.compile(r"[ \t\r\f\v\xa0]+")
-LINES = re.compile(r" ?\n[ \n]*")
+BLANKS = re.compile(r"[ \t\r\f\v\xa0]{2,}|[\t\r\f\v\xa0]")
 RECORD = T.StructType([T.StructField(c, T.StringType()) for c in (
     "record_type", "record_id", "refers_to", "target_uri", "date", "content_type", "block_digest", "source_digest", "block")]
     + [T.StructField("content_length", T.LongType())])
 
 
 def _tidy(text: str) -> str:
-    return LINES.sub("\n", BLANKS.sub(" ", entities.unescape(text))).strip()
+    lines = BLANKS.sub(" ", entities.unescape(text)).split("\n")
+    return "\n".join(filter(None, (line.strip(" ") for line in lines))).strip()
 
 
 def plain_text(page: str) -> str:
