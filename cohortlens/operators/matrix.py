@@ -210,13 +210,13 @@ def quarantine_bad_cells(long: DataFrame) -> DataFrame:
 
 def duplicate_gene_rows(rules: DataFrame, cells: DataFrame) -> DataFrame:
     """Genes that occupy more than one data row of the same workbook."""
-    rows = matrix_rows(rules, cells)
     headers = broadcast_headers(rules, cells).filter(F.size("sample_cols") > 0)
-    genes = rows.join(headers, ["accession", "source_file"]).select(
-        "accession",
-        "source_file",
-        "row_idx",
-        normalize_text(F.element_at("cells", F.col("gene_col"))["text_value"]).alias("gene_id"),
+    data = _rule_sheet_cells(
+        rules,
+        cells.select("accession", "source_file", "sheet", "row_idx", "col_idx", "text_value").filter(F.col("row_idx") >= 1),
+    )
+    genes = data.join(headers, ["accession", "source_file"]).filter(F.col("col_idx") == F.col("gene_col")).select(
+        "accession", "source_file", "row_idx", normalize_text("text_value").alias("gene_id")
     ).filter(F.col("gene_id").isNotNull())
     return (
         genes.groupBy("accession", "source_file", "gene_id")

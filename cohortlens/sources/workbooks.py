@@ -16,6 +16,7 @@ import posixpath
 import re
 import zipfile
 from collections.abc import Iterator
+from itertools import islice
 from xml.etree import ElementTree as ET
 
 import pyarrow as pa
@@ -26,6 +27,8 @@ CELL_SCHEMA = (
     "source_file string, sheet string, row_idx int, col_idx int, num_value double, text_value string, "
     "loaded_at timestamp"
 )
+# Decoded cells that a task holds before it hands them on.
+CELLS_PER_BATCH = 50_000
 ACCESSION_IN_NAME = r"([A-Za-z]+[0-9]+)_"
 
 _NS_MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
@@ -106,30 +109,23 @@ def decode_workbook(content: bytes, sheets: set[str] | None = None) -> Iterator[
                     elem.clear()
 
 
-def _decode_batches(batches: Iterator[pa.RecordBatch], sheets: set[str] | None) -> Iterator[pa.RecordBatch]:
+def _decode_batches(batches: Iterator[pa.RecordBatch], sheets: set[str] | None,
+                    most: int = CELLS_PER_BATCH) -> Iterator[pa.RecordBatch]:
+    """The cells of all workbooks, one workbook after the other, in batches of ``most`` cells at the most."""
     for batch in batches:
-        paths = batch.column("path").to_pylist()
-        stamps = batch.column("modificationTime").to_pylist()
-        contents = batch.column("content").to_pylist()
-        names = ("source_file", "sheet", "row_idx", "col_idx", "num_value", "text_value", "loaded_at")
-        cols: dict[str, list] = {k: [] for k in names}
-        for path, stamp, content in zip(paths, stamps, contents):
-            for sheet, r, c, num, text in decode_workbook(content, sheets):
-                cols["loaded_at"].append(stamp)
-                cols["source_file"].append(path)
-                cols["sheet"].append(sheet)
-                cols["row_idx"].append(r)
-                cols["col_idx"].append(c)
-                cols["num_value"].append(num)
-                cols["text_value"].append(text)
-        yield pa.RecordBatch.from_pydict(
-            cols,
-            schema=pa.schema([
-                ("source_file", pa.string()), ("sheet", pa.string()), ("row_idx", pa.int32()),
-                ("col_idx", pa.int32()), ("num_value", pa.float64()), ("text_value", pa.string()),
-                ("loaded_at", batch.schema.field("modificationTime").type),
-            ]),
-        )
+        stamp_type = batch.schema.field("modificationTime").type
+        for path, stamp, content in zip(*(batch.column(c) for c in ("path", "modificationTime", "content"))):
+            cells = decode_workbook(content.as_py(), sheets)
+            while part := list(islice(cells, most)):
+                sheet, row, col, num, text = zip(*part)
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array([path.as_py()] * len(part), pa.string()), pa.array(sheet, pa.string()),
+                        pa.array(row, pa.int32()), pa.array(col, pa.int32()), pa.array(num, pa.float64()),
+                        pa.array(text, pa.string()), pa.array([stamp.as_py()] * len(part), stamp_type),
+                    ],
+                    ["source_file", "sheet", "row_idx", "col_idx", "num_value", "text_value", "loaded_at"],
+                )
 
 
 def read_workbooks(spark: SparkSession, path: str, sheets: list[str] | None = None) -> DataFrame:

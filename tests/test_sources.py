@@ -5,8 +5,10 @@ import io
 import os
 import zipfile
 
+import pyarrow as pa
+
 from cohortlens.sources.soft_files import read_soft_family_files
-from cohortlens.sources.workbooks import decode_workbook, read_workbooks
+from cohortlens.sources.workbooks import _decode_batches, decode_workbook, read_workbooks
 
 WORKBOOK_XML = (
     '<?xml version="1.0" encoding="UTF-8"?><workbook xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main" '
@@ -111,3 +113,14 @@ def test_accession_from_the_folder_of_a_family_file(spark, tmp_path):
     folder.mkdir()
     (folder / "part-0.txt").write_text("^SAMPLE = S1\n!Sample_title = made up\n")
     assert [r["accession"] for r in read_soft_family_files(spark, str(tmp_path)).collect()] == ["GSX000003"]
+
+
+def test_cells_leave_the_decoder_in_bounded_batches():
+    content = _workbook()
+    cells = list(decode_workbook(content))
+    files = pa.RecordBatch.from_pydict({
+        "path": ["a.xlsx", "b.xlsx"], "modificationTime": pa.array([0, 1], pa.timestamp("us")), "content": [content, content]})
+    parts = list(_decode_batches(iter([files]), None, most=2))
+    assert len(parts) == 2 * -(-len(cells) // 2) > 2 and max(p.num_rows for p in parts) == 2
+    rows = [tuple(r.values()) for p in parts for r in p.to_pylist()]
+    assert [r[1:6] for r in rows] == cells * 2 and {r[0] for r in rows} == {"a.xlsx", "b.xlsx"}
