@@ -8,7 +8,8 @@ and the smallest hash of each bin is kept. A shingle of a test item is then the
 smallest of its bin about as often in long documents as in short ones, and an
 item that is contained at all agrees in many bins. Documents that agree with an
 item in a bin are candidates; the share of the item's shingles that the
-document holds, compared word for word, decides.
+document holds, compared word for word, decides. Items of few shingles could
+miss every bin, so all shingles of a document are looked up for them.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ WORD = re.compile(r"\w+")
 FACTORS = np.random.default_rng(5).integers(1 << 62, size=64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 BLOCK_WORDS = 2_000_000
 WORDS_KEPT = 1_000_000
+FEW_SHINGLES = 16
+EVERY_HASH = 64
 
 
 class WordHashes(dict):
@@ -54,7 +57,7 @@ def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
 
 
 def signature(hashes: np.ndarray, bits: int) -> np.ndarray:
-    """The smallest of the sorted hashes in each of ``2 ** bits`` equal bins."""
+    """The smallest of the sorted distinct hashes in each of ``2 ** bits`` equal bins; all of them for 64 bits."""
     bins = hashes >> np.uint64(64 - bits)
     return hashes[np.r_[True, bins[1:] != bins[:-1]]] if len(hashes) else hashes
 
@@ -71,38 +74,40 @@ class ItemIndex:
         self.threshold = threshold
         self.hashes = WordHashes()
         self.items: list[tuple[object, set[tuple[str, ...]]]] = []
-        self.members: dict[int, list[tuple[int, np.ndarray]]] = {}
-        self.partitions: dict[tuple[int, int], tuple[np.ndarray, np.ndarray]] = {}
+        self.members: dict[tuple[int, bool], list[tuple[int, np.ndarray]]] = {}
+        self.partitions: dict[tuple[int, bool, int], tuple[np.ndarray, np.ndarray]] = {}
         for key, text in items:
             words = WORD.findall((text or "").lower())
             if words:
                 size = min(shingle, len(words))
-                self.members.setdefault(size, []).append((len(self.items), shingle_hashes(self.ids(words), size)))
+                hashes = shingle_hashes(self.ids(words), size)
+                self.members.setdefault((size, len(hashes) < FEW_SHINGLES), []).append((len(self.items), hashes))
                 self.items.append((key, set(zip(*(words[i:] for i in range(size))))))
 
     def ids(self, words: list[str]) -> np.ndarray:
         return np.fromiter(map(self.hashes.__getitem__, words), np.uint64, len(words))
 
-    def partition(self, size: int, bits: int) -> tuple[np.ndarray, np.ndarray]:
-        if (size, bits) not in self.partitions:
-            marks = [(signature(h, bits), i) for i, h in self.members[size]]
+    def partition(self, size: int, few: bool, bits: int) -> tuple[np.ndarray, np.ndarray]:
+        if (size, few, bits) not in self.partitions:
+            marks = [(signature(h, bits), i) for i, h in self.members[size, few]]
             value = np.concatenate([m for m, _ in marks])
             item = np.repeat([i for _, i in marks], [len(m) for m, _ in marks])
             order = np.argsort(value, kind="stable")
-            self.partitions[size, bits] = value[order], item[order]
-        return self.partitions[size, bits]
+            self.partitions[size, few, bits] = value[order], item[order]
+        return self.partitions[size, few, bits]
 
     def search(self, text: str | None) -> list[tuple[object, float]]:
         """Items held by the text, with the share of their shingles that it holds."""
         words = WORD.findall((text or "").lower())
         found = []
         ids = self.ids(words)
-        for size in self.members:
-            hashes = shingle_hashes(ids, size)
+        shingles = {size: shingle_hashes(ids, size) for size in {size for size, _ in self.members}}
+        for size, few in self.members:
+            hashes = shingles[size]
             if not len(hashes):
                 continue
-            bits = size_class(len(hashes))
-            value, item = self.partition(size, bits)
+            bits = EVERY_HASH if few else size_class(len(hashes))
+            value, item = self.partition(size, few, bits)
             marks = signature(hashes, bits)
             low, high = np.searchsorted(value, marks, "left"), np.searchsorted(value, marks, "right")
             hit = high > low

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -68,7 +69,7 @@ def tree_rules(tree: str, names: list[str]) -> set[tuple[tuple[str, str, float],
     rules, path = set(), []
     for line in tree.splitlines():
         if match := CONDITION.search(line):
-            depth = (len(line) - len(line.lstrip())) // 1
+            depth = len(line) - len(line.lstrip())
             path = [(d, c) for d, c in path if d < depth]
             path.append((depth, (names[int(match[1])], match[2], float(match[3]))))
             rules.add(tuple(sorted(c for _, c in path)))
@@ -96,8 +97,6 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_documents: int = 20_000,
         return RuleEnsemble((), 10.0)
     statistics = {n: F.col(n) for n in names}
     held = rows.select("label", F.array(*(rule_column(r, statistics).cast("double") for r in rules)).alias("held"))
-    from pyspark.ml.functions import array_to_vector
-
     lasso = LogisticRegression(labelCol="label", elasticNetParam=1.0, regParam=penalty, maxIter=30).fit(
         held.select("label", array_to_vector("held").alias("features")))
     weighted = tuple((r, float(w)) for r, w in zip(rules, lasso.coefficients) if w)

@@ -114,6 +114,21 @@ def test_benchmark_items_are_found_word_for_word(spark):
     assert {r.doc_id for r in contamination.drop_contaminated(docs, benchmark).collect()} == {2, 3, 4, 5}
 
 
+def test_short_items_are_found_in_long_documents(spark):
+    rnd = random.Random(8)
+    words = [f"w{i}" for i in range(900)]
+    texts = {i: [rnd.choice(words) for _ in range(rnd.randint(200, 3000))] for i in range(30)}
+    items = {}
+    for i, text in texts.items():
+        for length in (3, 5, 6, 9):
+            begin = rnd.randrange(len(text) - length)
+            items[i * 10 + length] = (i, " ".join(text[begin:begin + length]))
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(k, t) for k, (_, t) in items.items()], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in contamination.contained_items(docs, benchmark).collect()}
+    assert {(i, k) for k, (i, _) in items.items()} <= found
+
+
 def test_mix_meets_targets_and_repeats_itself(spark):
     rnd = random.Random(4)
     rows = [(i, " ".join(["w"] * rnd.randint(0, 60)), rnd.choice(["a", "a", "a", "b", "c", None])) for i in range(3000)] + [(9999, None, "d")]
