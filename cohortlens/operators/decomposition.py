@@ -20,7 +20,7 @@ import numpy as np
 from pyspark import StorageLevel
 from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.functions.numeric import ln1p
@@ -89,18 +89,24 @@ def sample_vectors(cells: DataFrame, samples: DataFrame, genes: list[str]) -> Da
     """One array per sample holding its cells for ``genes`` in that order, absent cells 0.
 
     ``samples`` lists the matrix rows; samples without any selected gene get zeros.
+    A sample's cells are sorted by position and the gaps between them filled.
     """
-    chosen = F.broadcast(cells.sparkSession.createDataFrame([(g,) for g in genes], "gene_id string"))
+    chosen = F.broadcast(cells.sparkSession.createDataFrame(list(enumerate(genes)), "pos int, gene_id string"))
     picked = (
         cells.filter(F.col("value").isNotNull())
-        .join(chosen, "gene_id", "left_semi")
+        .join(chosen, "gene_id")
         .groupBy("sample_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("gene_id", "value"))).alias("_cells"))
+        .agg(F.array_sort(F.collect_list(F.struct("pos", "value"))).alias("_cells"))
     )
-    names = F.array(*[F.lit(g) for g in genes])
+
+    def zeros(n: Column) -> Column:
+        return F.array_repeat(F.lit(0.0), n)
+
+    following = F.concat(F.slice("_cells.pos", 2, len(genes)), F.array(F.lit(len(genes))))
+    filled = F.zip_with("_cells", following, lambda c, after: F.concat(F.array(c["value"]), zeros(after - c["pos"] - 1)))
+    values = F.concat(zeros(F.col("_cells")[0]["pos"]), F.flatten(filled))
     return samples.join(picked, "sample_id", "left").select(
-        "*",
-        F.transform(names, lambda g: F.coalesce(F.try_element_at(F.col("_cells"), g), F.lit(0.0))).alias("values"),
+        "*", F.coalesce(values, zeros(F.lit(len(genes)))).alias("values")
     ).drop("_cells")
 
 
@@ -156,9 +162,10 @@ def standardized_matrix(cells: DataFrame, samples: DataFrame, genes: DataFrame,
     A constant gene gets z = 0 everywhere.
     """
     gene_ids = _selected(genes)
+    chosen = F.broadcast(cells.sparkSession.createDataFrame([(g,) for g in gene_ids], "gene_id string"))
     stats = {
         r["gene_id"]: (r["mean"], r["var_pop"])
-        for r in zero_filled_stats(cells.join(F.broadcast(genes.select("gene_id")), "gene_id", "left_semi"), n)
+        for r in zero_filled_stats(cells.join(chosen, "gene_id", "left_semi"), n)
         .select("gene_id", "mean", "var_pop")
         .collect()
     }

@@ -9,7 +9,8 @@ Plan shape, for the largest table of the workload:
 
 * cells are filtered to each study's configured sheet with a broadcast join to
   the (configuration-sized) rules, so no shuffle happens before the filter;
-* headers come from the row-0 cells only, one small row per file;
+* headers and the presence of data rows come from one scan that hash
+  aggregation reduces to the header cells, then to one small row per file;
 * data cells shuffle exactly once, on (study, file, row), and are gathered per
   sheet row (bounded by the columns of one workbook); a workbook holding a
   large share of all cells is thereby spread over many tasks, row by row;
@@ -81,18 +82,24 @@ def workbook_sheet_check(rules: DataFrame, cells: DataFrame) -> DataFrame:
 
 
 def matrix_headers(rules: DataFrame, cells: DataFrame) -> DataFrame:
-    """Per readable workbook: the gene column and the sample columns with their keys.
+    """Per readable workbook: the gene column, the sample columns with their keys, and ``has_rows``.
 
     Files whose configured sheet lacks the gene column header yield no row.
+    ``has_rows`` tells whether any data row follows the header.
     """
-    header = _rule_sheet_cells(rules, cells.filter(F.col("row_idx") == 0))
+    wanted = cells.select("accession", "source_file", "sheet", "row_idx", "col_idx", "text_value").filter(F.col("row_idx") >= 0)
+    # All data cells of a file fold into one row, whose header cell is null.
+    header = (
+        _rule_sheet_cells(rules, wanted)
+        .select("accession", "source_file", "_gene_col",
+                F.when(F.col("row_idx") == 0, F.struct("col_idx", "text_value")).alias("cell"))
+        .distinct()
+    )
+    column = F.struct(F.col("cell.col_idx").alias("col_idx"), normalize_text("cell.text_value").alias("key"))
     per_file = header.groupBy("accession", "source_file").agg(
-        F.min(F.when(F.col("text_value") == F.col("_gene_col"), F.col("col_idx"))).alias("gene_col"),
-        F.array_distinct(
-            F.collect_list(
-                F.struct(F.col("col_idx").alias("col_idx"), normalize_text("text_value").alias("key"))
-            )
-        ).alias("_cols"),
+        F.min(F.when(F.col("cell.text_value") == F.col("_gene_col"), F.col("cell.col_idx"))).alias("gene_col"),
+        F.array_distinct(F.collect_list(F.when(F.col("cell").isNotNull(), column))).alias("_cols"),
+        F.bool_or(F.col("cell").isNull()).alias("has_rows"),
     )
     return per_file.filter(F.col("gene_col").isNotNull()).select(
         "accession",
@@ -101,6 +108,7 @@ def matrix_headers(rules: DataFrame, cells: DataFrame) -> DataFrame:
         F.array_sort(
             F.filter("_cols", lambda c: c["key"].isNotNull() & (c["col_idx"] != F.col("gene_col")))
         ).alias("sample_cols"),
+        "has_rows",
     )
 
 
@@ -133,10 +141,13 @@ def matrix_rows(rules: DataFrame, cells: DataFrame) -> DataFrame:
     )
 
 
-def long_cells(rules: DataFrame, cells: DataFrame) -> DataFrame:
-    """The long grid with the raw cell carried along (``cell_present``, ``num_value``, ``raw_text``)."""
+def long_cells(rules: DataFrame, cells: DataFrame, headers: DataFrame | None = None) -> DataFrame:
+    """The long grid with the raw cell carried along (``cell_present``, ``num_value``, ``raw_text``).
+
+    ``headers`` are the workbooks' headers, if the caller has them already.
+    """
     rows = matrix_rows(rules, cells)
-    joined = rows.join(broadcast_headers(rules, cells), ["accession", "source_file"])
+    joined = rows.join(broadcast_headers(rules, cells) if headers is None else headers, ["accession", "source_file"])
     with_gene = joined.select(
         "accession",
         "source_file",
@@ -165,21 +176,14 @@ def unpivot_matrix(rules: DataFrame, cells: DataFrame) -> DataFrame:
     return long_cells(rules, cells).select(*LONG_COLUMNS)
 
 
-def matrix_keys(rules: DataFrame, cells: DataFrame) -> DataFrame:
-    """Distinct (study, sample key) of the long rows, from headers and row presence.
+def matrix_keys(headers: DataFrame) -> DataFrame:
+    """Distinct (study, sample key) of the long rows, from the headers alone.
 
     A header column contributes its key only when its file has a data row, which
-    is exactly when the long form holds rows with that key. Computed from the
-    small header rows and a file-level presence check, not from the long grid.
+    is exactly when the long form holds rows with that key.
     """
-    rows = (
-        _rule_sheet_cells(rules, cells.select("accession", "source_file", "sheet", "row_idx").filter(F.col("row_idx") >= 1))
-        .select("accession", "source_file")
-        .distinct()
-    )
-    headers = matrix_headers(rules, cells)
     return (
-        headers.join(rows, ["accession", "source_file"], "left_semi")
+        headers.filter("has_rows")
         .select(F.col("accession").alias("dataset_accession"), F.explode("sample_cols.key").alias("expression_sample_key"))
         .distinct()
     )

@@ -31,11 +31,22 @@ class CohortBuild:
     def __init__(self, inputs: RawInputs, accessions: list[str] | None = None):
         self.inputs = inputs
         self.accessions = accessions
+        self._cached: list[DataFrame] = []
 
     @classmethod
     def from_dir(cls, spark: SparkSession, data_dir: str, accessions: list[str] | None = None) -> "CohortBuild":
         return cls(read_inputs(spark, data_dir), accessions)
 
+    def _kept(self, df: DataFrame) -> DataFrame:
+        self._cached.append(df.persist(StorageLevel.MEMORY_AND_DISK))
+        return df
+
+    def release(self) -> None:
+        """Drop the cached tables of this build, once its results are written."""
+        for df in self._cached:
+            df.unpersist()
+        self._cached.clear()
+
     def _studies(self, df: DataFrame, column: str = "accession") -> DataFrame:
         if self.accessions is None:
             return df
@@ -59,7 +70,7 @@ class CohortBuild:
     @cached_property
     def current_metadata(self) -> DataFrame:
         """One row per sample, reused by most tables of the build, so it is cached."""
-        return md.current_sample_metadata(self.rules, self.soft_records).persist(StorageLevel.MEMORY_AND_DISK)
+        return self._kept(md.current_sample_metadata(self.rules, self.soft_records))
 
     @cached_property
     def prepared(self) -> DataFrame:
@@ -74,9 +85,14 @@ class CohortBuild:
     def sheet_check(self) -> DataFrame:
         return mx.workbook_sheet_check(self.rules, self.workbook_cells)
 
+    @cached_property
+    def headers(self) -> DataFrame:
+        """One row per readable workbook, shared by the unpivot and the key validation."""
+        return mx.broadcast_headers(self.rules, self.workbook_cells)
+
     @cached_property
     def long_cells(self) -> DataFrame:
-        return mx.long_cells(self.rules, self.workbook_cells)
+        return mx.long_cells(self.rules, self.workbook_cells, self.headers)
 
     @cached_property
     def long(self) -> DataFrame:
@@ -85,7 +101,7 @@ class CohortBuild:
     @cached_property
     def matrix_keys(self) -> DataFrame:
         """Distinct (study, key) pairs of the matrices: small and reused, so cached."""
-        return mx.matrix_keys(self.rules, self.workbook_cells).persist(StorageLevel.MEMORY_AND_DISK)
+        return self._kept(mx.matrix_keys(self.headers))
 
     # join and validation
     @cached_property
@@ -99,14 +115,14 @@ class CohortBuild:
     @cached_property
     def validation(self) -> DataFrame:
         """One row per study, cached."""
-        return co.validate_join_keys(self.prepared, self.matrix_keys).persist(StorageLevel.MEMORY_AND_DISK)
+        return self._kept(co.validate_join_keys(self.prepared, self.matrix_keys))
 
     @cached_property
     def cohort(self) -> DataFrame:
         """The baseline cohort, cached: the analysis queries read it in several jobs
         (top-k lists, range bounds, statistics), and recomputing it would repeat
         the unpivot each time. Lost cache blocks are recomputed from lineage."""
-        return co.baseline_cohort(self.long, self.prepared, self.validation).persist(StorageLevel.MEMORY_AND_DISK)
+        return self._kept(co.baseline_cohort(self.long, self.prepared, self.validation))
 
     @cached_property
     def flagged(self) -> DataFrame:
@@ -136,7 +152,7 @@ class CohortBuild:
     @cached_property
     def log_cells(self) -> DataFrame:
         """Mean log2 value per sample and gene, cached: every matrix query reads it several times."""
-        return dc.log_cells(self.logged).persist(StorageLevel.MEMORY_AND_DISK)
+        return self._kept(dc.log_cells(self.logged))
 
     @cached_property
     def n_samples(self) -> int:
@@ -155,7 +171,7 @@ class CohortBuild:
     @cached_property
     def raw_cells(self) -> DataFrame:
         """ln(1 + mean raw value) per sample and gene, cached like :attr:`log_cells`."""
-        return dc.exploratory_cells(self.cohort).persist(StorageLevel.MEMORY_AND_DISK)
+        return self._kept(dc.exploratory_cells(self.cohort))
 
     @cached_property
     def exploratory_variances(self) -> DataFrame:

@@ -211,7 +211,7 @@ def write_heatmap_report(spark: SparkSession, data_dir: str, path: str, k: int =
     cells = dc.heatmap_matrix(build.log_cells, build.labels, build.top_genes(k))
     genes = sorted(r["gene_id"] for r in cells.select("gene_id").distinct().collect())
     wide = dc.wide_matrix(cells, ["row_pos", "sample_id", "response_label"], genes).orderBy("row_pos")
-    write_csv(wide.drop("row_pos"), path)
+    write_csv(wide.drop("row_pos"), path, single_file=False)
 
 
 def write_candidate_report(spark: SparkSession, data_dir: str, path: str, k: int = 5) -> None:
@@ -228,5 +228,5 @@ def write_pca_report(spark: SparkSession, data_dir: str, path: str) -> list[floa
 
     build = CohortBuild.from_dir(spark, data_dir)
     matrix = build.log_matrix()
-    write_csv(dc.pca_coordinates(matrix, build.labels).orderBy("sample_id"), path)
+    write_csv(dc.pca_coordinates(matrix, build.labels).orderBy("sample_id"), path, single_file=False)
     return [r["explained_variance_ratio"] for r in dc.pca_explained_variance(matrix).orderBy("component").collect()]
