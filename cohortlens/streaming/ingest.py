@@ -188,7 +188,6 @@ def process_batch(spark: SparkSession, registry: DataFrame, paths: IngestPaths,
         if validation is not None:
             withheld = set(studies) - {r["dataset_accession"] for r in validation.filter("passed").collect()}
         _publish(spark, paths, name, rows, withheld, studies, batch_id)
-    build.release()
 
 
 def start_ingest(
