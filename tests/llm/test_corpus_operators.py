@@ -168,6 +168,15 @@ def test_ngram_scores(spark, docs, texts):
     assert sum(r.score for r in rows) > sum(r.base_score for r in rows)
 
 
+def test_pairs_seen_once_count_in_a_large_corpus(spark):
+    common = spark.range(101, numPartitions=16).select("id", F.repeat(F.lit("a "), 1_000_000).alias("text"))
+    pair = spark.createDataFrame([(200, "zig zag")], "id long, text string")
+    model = ngram_filter.fit_ngrams(common.union(pair))
+    asked = pair.union(spark.createDataFrame([(201, "zag zig")], pair.schema))
+    scores = {r.doc_id: r.score for r in ngram_filter.score_ngrams(asked, model, "id").collect()}
+    assert model.tokens == 101_000_104 and scores[200] > scores[201] + 5
+
+
 def test_filter_gives_counts_back():
     keys = np.unique(np.random.default_rng(0).integers(0, 1 << 32, 20000, dtype=np.uint64))
     counts = np.random.default_rng(1).zipf(1.8, len(keys)).clip(1, 10 ** 6).astype(float)
