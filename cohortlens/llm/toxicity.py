@@ -95,9 +95,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_documents: int = 20_000
                  min_lift: float = 3.0, rounds: int = 400, penalty: float = 0.005, label: str = "toxic") -> ToxicityModel:
     """Fit the model on ``max_documents`` labelled documents at the most.
 
-    Terms that stand in ``min_documents`` documents and are ``min_lift`` times
-    as common in toxic ones take part, ``max_terms`` at the most. Without
-    toxic documents the model finds none.
+    Terms that stand in ``min_documents`` documents take part if the odds that
+    a document with them is toxic are ``min_lift`` times those of any document,
+    ``max_terms`` at the most. Odds have no upper end, so a term can pass
+    whatever share of the documents is toxic. Without such terms every document
+    gets that share as its score.
     """
     sample = labelled_sample(docs, labels, label, max_documents)
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), F.lit(1)))
@@ -110,10 +112,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_documents: int = 20_000
     counts = sample.agg(F.count("*").alias("n"), F.coalesce(F.sum("label"), F.lit(0)).alias("toxic")).first()
     rate = counts["toxic"] / max(1, counts["n"])
     excess = (F.col("toxic") - F.col("n") * rate) / F.sqrt(F.col("n") * max(rate, 1e-9))
-    chosen = terms.where((F.col("n") >= min_documents) & (F.col("toxic") > min_lift * rate * F.col("n"))).orderBy(excess.desc(), "word").limit(max_terms)
+    telling = F.col("toxic") * (1 - rate) > min_lift * rate * (F.col("n") - F.col("toxic"))
+    chosen = terms.where((F.col("n") >= min_documents) & telling).orderBy(excess.desc(), "word").limit(max_terms)
     known = [r["word"] for r in chosen.select("word").collect()]
     if not known:
-        return ToxicityModel({}, -4.0, min(rate, 0.49))
+        return ToxicityModel({}, -4.0, rate)
     number = {w: i for i, w in enumerate(known)}
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

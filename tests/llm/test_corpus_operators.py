@@ -186,12 +186,12 @@ def test_filter_gives_counts_back():
     assert (found >= counts / 1.5).all() and np.mean(found <= counts * 1.5) > 0.95
 
 
-def _labelled(spark):
+def _labelled(spark, every=5):
     rnd = random.Random(9)
     rows, labels = [], []
     for i in range(400):
         words = [f"{rnd.choice('bcdfg')}{rnd.choice('aeiou')}{rnd.choice('lmnrst')}" for _ in range(60)]
-        toxic, good = int(i % 5 == 0), int(i % 4 != 0)
+        toxic, good = int(i % every == 0), int(i % 4 != 0)
         if toxic:
             words[rnd.randrange(60)] = "blockhead"
         text = ". ".join(" ".join(words[j:j + 10]) for j in range(0, 60, 10))
@@ -213,6 +213,14 @@ def test_toxicity_on_held_out_documents_and_sentences(spark):
     assert all(0 <= r.score <= 1 for r in rows)
 
 
+def test_toxicity_when_half_or_all_of_the_labels_are_toxic(spark):
+    docs, labels = _labelled(spark, every=2)
+    model = toxicity.fit_toxicity(docs, labels.where("doc_id < 300"))
+    held = toxicity.score_toxicity(docs, model).where("doc_id between 300 and 399").collect()
+    assert np.mean([(r.score >= 0.5) == (r.doc_id % 2 == 0) for r in held]) > 0.95
+    assert toxicity.fit_toxicity(docs, labels.where("toxic = 1")).document("any text")[0] == 1
+
+
 def test_quality_on_held_out_documents(spark):
     docs, labels = _labelled(spark)
     model = quality.fit_quality(docs, labels.where("doc_id < 300 or doc_id is null"))
