@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import contamination, mixing, ngram_filter, quality, repeats, simhash, topk, toxicity, warc
+from cohortlens.llm import alignment, contamination, mixing, ngram_filter, packing, quality, repeats, simhash, topk, toxicity, warc
 from cohortlens.llm.common import in_share
+from cohortlens.llm.tokens import vocabulary
 from cohortlens.sources.tables import read_table
 
 # Three kinds of sources: one that grows in weight during training, one that
@@ -80,3 +81,17 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix of half as many words again takes, and when in training."""
     mixed = mixing.mix_sources(read_table(spark, data_dir, "documents"), ["doc_id", "source"], CURRICULUM, share=1.5, most=2.0)
     return mixed.select("doc.doc_id", "size", "source_size", "target", "taken", "doc.source", "positions")
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every piece of every tokenized document lies in training sequences of 2048 tokens."""
+    pieces = packing.token_pieces(read_table(spark, data_dir, "documents"), vocabulary("word_bpe_49k.json"))
+    placed = packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return placed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def aligned_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How a byte-level and a SentencePiece tokenizer cut every document, with a digest of the aligned groups."""
+    found = alignment.align_tokenizers(read_table(spark, data_dir, "documents"), vocabulary("byte_bpe_50k.json"), vocabulary("piece_bpe_32k.model"),
+                                       describe=lambda groups: F.when(groups == "", "").otherwise(F.sha2(groups, 256)))
+    return found.select(F.col("id").alias("doc_id"), "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256"))
