@@ -14,7 +14,7 @@ from __future__ import annotations
 import heapq
 import re
 from collections.abc import Callable, Iterable, Iterator
-from itertools import groupby, repeat
+from itertools import groupby, islice, repeat
 from typing import Any
 
 import numpy as np
@@ -26,13 +26,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortlens.llm.common import stored
-from cohortlens.llm.tokens import WordCache, kept_in_worker
+from cohortlens.llm.tokens import TEXTS_AT_ONCE, WordCache, encode_words, kept_in_worker
 
 # Texts are cut before their spaces: no token of either side reaches across.
 PIECE = re.compile(r" +[^ ]+(?: +\Z)?| +\Z")
 # White space before several spaces may belong to one token with them.
 JOINED_SPACE = re.compile(r"[^\S ]  ")
-RUN_BYTES = 4_000_000
+RUN_BYTES = 2_000_000
+# Characters of cached pieces, of which there are about three hundred thousand.
+CACHED = 20_000_000
 PAIRS_PER_PART = 1_000_000
 ID_BITS = 20
 NO_TOKENS = (0, 0, 0, "", b"")
@@ -52,7 +54,7 @@ class Aligner:
         from sentencepiece import SentencePieceProcessor
         from tokenizers import Tokenizer
 
-        self.a, self.b, self.cache = Tokenizer.from_str(byte_level.decode()), SentencePieceProcessor(model_proto=pieces), WordCache()
+        self.a, self.b, self.cache = Tokenizer.from_str(byte_level.decode()), SentencePieceProcessor(model_proto=pieces), WordCache(CACHED)
         self.a.encode_special_tokens = True
         alphabet = byte_alphabet()
         self.a_bytes = [bytes(alphabet.get(c, 0x3F) for c in self.a.id_to_token(i) or "") for i in range(self.a.get_vocab_size())]
@@ -60,31 +62,46 @@ class Aligner:
         if max(len(self.a_bytes), len(names)) >> ID_BITS or any(re.search("[^▁]▁", n) for n in names):
             raise ValueError("a vocabulary is too large, or has tokens that reach over a space")
         self.b_bytes = [bytes([int(n[3:5], 16)]) if self.b.is_byte(i) else n.replace("▁", " ").encode() for i, n in enumerate(names)]
+        self.a_sizes, self.b_sizes = (np.array([len(t) for t in side]) for side in (self.a_bytes, self.b_bytes))
+        ids = range(max(len(self.a_bytes), len(names)))
+        self.shown = np.array([[f"{i}{sign}" for i in ids] for sign in ",|;"], object)
 
-    def align(self, pieces: list[str]) -> Iterator[tuple | None]:
+    def align(self, pieces: list[str]) -> Iterator[tuple[str, tuple | None]]:
         """Numbers of A tokens, B tokens and groups, the groups as text and the links, of each piece; None where bytes differ."""
-        ids_a = [e.ids for e in self.a.encode_batch(pieces, add_special_tokens=False)]
-        ids_b = self.b.encode([p[1:] for p in pieces], num_threads=1)
-        for piece, a, b in zip(pieces, ids_a, ids_b):
-            parts_a, parts_b = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
-            if not b"".join(parts_a) == b"".join(parts_b) == piece.encode():
-                yield None
+        encoded = encode_words(self.a, pieces, "\n")
+        while part := list(islice(encoded, TEXTS_AT_ONCE)):
+            some = [p for words, _, _ in part for p in words]
+            a, counts_a = (np.concatenate([p[i] for p in part]) for i in (1, 2))
+            ids_b = self.b.encode([p[1:] for p in some], num_threads=1)
+            sizes = np.array([len(p.encode()) for p in some])
+            # Pieces that a tokenizer alters are left out; the others lie end to end.
+            same = self.unchanged(some, np.split(a, np.cumsum(counts_a)[:-1]), ids_b)
+            yield from ((p, None) for p, kept in zip(some, same) if not kept)
+            b = np.array([i for own, kept in zip(ids_b, same) if kept for i in own], np.int64)
+            a = a[np.repeat(same, counts_a)]
+            if not len(a):
                 continue
-            i = j = first_a = first_b = 0
-            left_a, left_b = len(parts_a[0]), len(parts_b[0])
-            links, groups = [], []
-            # Both current tokens lose the bytes they share; a group ends where both are used up.
-            while i < len(a):
-                links.append(b[j] << ID_BITS | a[i])
-                shared = min(left_a, left_b)
-                left_a, left_b = left_a - shared, left_b - shared
-                i, j = i + (not left_a), j + (not left_b)
-                if not left_a and not left_b:
-                    groups.append(",".join(map(str, a[first_a:i])) + "|" + ",".join(map(str, b[first_b:j])))
-                    first_a, first_b = i, j
-                if i < len(a):
-                    left_a, left_b = left_a or len(parts_a[i]), left_b or len(parts_b[j])
-            yield len(a), len(b), len(groups), ";".join(groups), np.array(links, np.int64).tobytes()
+            ends_a, ends_b, ends = np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b]), np.cumsum(sizes[same])
+            # Two tokens overlap in one stretch, which ends where one of them does.
+            stretches, groups = np.union1d(ends_a, ends_b), np.intersect1d(ends_a, ends_b)
+            links = (b[np.searchsorted(ends_b, stretches)] << ID_BITS | a[np.searchsorted(ends_a, stretches)]).tobytes()
+            # A group's A tokens are followed by its B tokens; both kinds know how they end.
+            of_a, of_b = np.searchsorted(groups, ends_a), np.searchsorted(groups, ends_b)
+            shown = np.empty(len(a) + len(b), object)
+            shown[np.arange(len(a)) + np.searchsorted(of_b, of_a)] = self.shown[np.isin(ends_a, groups).astype(int), a]
+            shown[np.arange(len(b)) + np.searchsorted(of_a, of_b, "right")] = self.shown[2 * np.isin(ends_b, groups), b]
+            cuts = [np.searchsorted(x, ends, "right").tolist() for x in (ends_a, ends_b, groups, stretches)]
+            last = (0, 0, 0, 0)
+            for piece, *now in zip((p for p, kept in zip(some, same) if kept), *cuts):
+                n_a, n_b, n_groups, _ = (n - m for n, m in zip(now, last))
+                text = "".join(shown[last[0] + last[1]:now[0] + now[1]])
+                yield piece, (n_a, n_b, n_groups, text[:-1], links[8 * last[3]:8 * now[3]])
+                last = now
+
+    def unchanged(self, pieces: list[str], ids_a: list[np.ndarray], ids_b: list[list[int]]) -> np.ndarray:
+        """Whether both sides' tokens spell each piece."""
+        return np.array([b"".join(map(self.a_bytes.__getitem__, a.tolist())) == b"".join(map(self.b_bytes.__getitem__, b)) == p.encode()
+                         for p, a, b in zip(pieces, ids_a, ids_b)], bool)
 
     def documents(self, texts: list[str]) -> Iterator[tuple]:
         """The same for whole texts, each encoded with a space before it."""

@@ -11,6 +11,7 @@ documents along the list of runs to find their places.
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from typing import Any, NamedTuple
@@ -22,17 +23,21 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortlens.llm.common import stored
-from cohortlens.llm.tokens import WordCache, kept_in_worker
+from cohortlens.llm.tokens import WordCache, encode_words, kept_in_worker
 from cohortlens.operators.ranking import ordered_positions
 
 TASK_ROWS = 500
+# Characters of cached words, of which there are about a million.
+CACHED = 60_000_000
+# A space put in here changes no token, and leaves fewer different words.
+BEFORE_STOP = re.compile(r"(?<=[a-zA-Z])(?=[.,])")
 
 
 def word_tokenizer(file: bytes) -> tuple[Any, WordCache]:
     """A tokenizer from its JSON file, and an empty cache for the ids of its words."""
     from tokenizers import Tokenizer
 
-    return Tokenizer.from_str(file.decode()), WordCache()
+    return Tokenizer.from_str(file.decode()), WordCache(CACHED)
 
 
 def token_pieces(docs: DataFrame, tokenizer: bytes, capacity: int = 2048, end_id: int = 0,
@@ -41,8 +46,8 @@ def token_pieces(docs: DataFrame, tokenizer: bytes, capacity: int = 2048, end_id
 
     Returns the id column, ``piece`` (from 0), ``start`` (ids of the document
     before it), ``length`` and ``ids``, the piece's ids as little-endian
-    unsigned 32-bit numbers. The tokenizer must start a new word at every
-    space. A null or empty text has the end id only; rows that repeat are
+    unsigned 32-bit numbers. The tokenizer must drop white space and keep
+    letters apart from punctuation. A null or empty text has the end id only; rows that repeat are
     documents of their own, and other columns are left out.
     """
     schema = T.StructType([T.StructField(id_column, docs.schema[id_column].dataType), T.StructField("piece", T.IntegerType()),
@@ -52,13 +57,15 @@ def token_pieces(docs: DataFrame, tokenizer: bytes, capacity: int = 2048, end_id
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, cache = kept_in_worker(word_tokenizer, tokenizer)
 
-        def encode(words: list[str]) -> list[bytes]:
-            return [np.array(e.ids, "<u4").tobytes() for e in model.encode_batch(words, add_special_tokens=False)]
+        def encode(words: list[str]) -> Iterator[tuple[str, bytes]]:
+            for some, ids, counts in encode_words(model, words, " \x01 "):
+                data, ends = ids.astype("<u4").tobytes(), np.cumsum(4 * counts).tolist()
+                yield from zip(some, map(data.__getitem__, map(slice, [0, *ends], ends)))
 
         for whole in batches:
             for at in range(0, whole.num_rows, TASK_ROWS):
                 batch = whole.slice(at, TASK_ROWS)
-                texts = [(t or "").replace("\n", " ").split(" ") for t in batch.column(1).to_pylist()]
+                texts = [BEFORE_STOP.sub(" ", t or "").replace("\n", " ").split(" ") for t in batch.column(1).to_pylist()]
                 cache.fill((w for t in texts for w in t), encode)
                 rows, pieces, starts, ids = [], [], [], []
                 for row, words in enumerate(texts):

@@ -10,13 +10,16 @@ from __future__ import annotations
 import hashlib
 import os
 import sys
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from itertools import batched, islice
 from types import ModuleType
 from typing import Any
 
-# In characters; an entry counts as its word and WORD_SIZE more.
-CACHED_SIZE = 30_000_000
+import numpy as np
+
+# What an entry of a word cache counts besides the characters of its word.
 WORD_SIZE = 60
+WORDS_A_TEXT, TEXTS_AT_ONCE = 50, 20
 
 
 def vocabulary(name: str, folder: str | None = None) -> bytes:
@@ -35,16 +38,38 @@ def kept_in_worker(build: Callable[..., Any], *files: bytes) -> Any:
 
 
 class WordCache(dict):
-    """What was worked out for words, kept until it holds ``CACHED_SIZE`` and then begun anew."""
+    """What was worked out for words, kept until it holds ``limit`` characters and then begun anew."""
 
-    held = 0
+    def __init__(self, limit: int):
+        super().__init__()
+        self.limit, self.held = limit, 0
 
-    def fill(self, words: Iterable[str], build: Callable[[list[str]], Iterable[Any]]) -> None:
+    def fill(self, words: Iterable[str], build: Callable[[list[str]], Iterable[tuple[str, Any]]]) -> None:
         """Make sure that all of ``words`` are there; those that lack are built together."""
-        if self.held > CACHED_SIZE:
+        if self.held > self.limit:
             self.clear()
             self.held = 0
         new = [w for w in dict.fromkeys(words) if w not in self]
-        if new:
-            self.update(zip(new, build(new)))
-            self.held += sum(map(len, new)) + WORD_SIZE * len(new)
+        self.update(build(new))
+        self.held += sum(map(len, new)) + WORD_SIZE * len(new)
+
+
+def encode_words(model: Any, words: list[str], mark: str) -> Iterator[tuple[list[str], np.ndarray, np.ndarray]]:
+    """The ids of ``words`` as a ``tokenizers`` model encodes each alone: some words, their ids on end, and how many each has.
+
+    Plain words are joined by ``mark``, which takes less time; ``mark`` must be
+    one token that doesn't grow together with them.
+    """
+    def alone(some: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
+        ids = [e.ids for e in model.encode_batch_fast(some, add_special_tokens=False)]
+        return some, np.array([i for own in ids for i in own], np.int64), np.array([len(own) for own in ids], np.int64)
+
+    [between] = model.encode(mark, add_special_tokens=False).ids
+    plain = [w.isprintable() and " " not in w[1:] for w in words]
+    joined, other = (batched([w for w, p in zip(words, plain) if p == kind], WORDS_A_TEXT) for kind in (True, False))
+    while texts := list(islice(joined, TEXTS_AT_ONCE)):
+        for some, encoded in zip(texts, model.encode_batch_fast([mark.join(t) for t in texts], add_special_tokens=False)):
+            ids = np.array(encoded.ids, np.int64)
+            counts = np.diff(np.flatnonzero(ids == between), prepend=-1, append=len(ids)) - 1
+            yield (list(some), ids[ids != between], counts) if len(counts) == len(some) else alone(list(some))
+    yield from (alone(list(some)) for some in other)
