@@ -70,8 +70,12 @@ def zero_filled_stats(cells: DataFrame, n: int) -> DataFrame:
 
 
 def gene_variance(cells: DataFrame, n: int) -> DataFrame:
-    """Sample variance of each gene over n samples, samples without a value counting 0."""
-    return zero_filled_stats(cells, n).select("gene_id", "variance", "observed_samples")
+    """Sample variance of each gene over n samples, samples without a value counting 0.
+
+    Null for a gene with an infinite cell, which has no variance.
+    """
+    variance = F.when(~F.isnan("variance"), F.col("variance")).alias("variance")
+    return zero_filled_stats(cells, n).select("gene_id", variance, "observed_samples")
 
 
 def top_variable_genes(variances: DataFrame, k: int = PCA_GENES) -> DataFrame:

@@ -1,8 +1,8 @@
 """Quality counts over the cohort build, and the data tests of the staged tables.
 
 The fourteen QC metrics come from the (small) parsed metadata and the annotated
-rows. Those are first reduced to a row per sample and a row per gene, so that
-distinct counts never copy or shuffle the annotated rows themselves. They
+rows. Those are first reduced to a row per sample and a row per gene in one
+pass, so that distinct counts never shuffle the annotated rows themselves. They
 carry two flags — ``long_once`` marks one copy of each long row (a key shared
 by several samples repeats its rows), ``in_cohort`` marks cohort rows — so
 the long-expression, annotated and cohort metrics need no second join.
@@ -88,28 +88,25 @@ ROW_COUNTS = [
     "expression_long_rows", "merged_rows", "merged_null_response_label_rows", "merged_null_timepoint_rows",
     "baseline_rows", "baseline_null_expression_rows",
 ]
-SAMPLE_COUNTS = ["expression_unique_expression_keys", "merged_unique_samples", "baseline_unique_samples"]
-GENE_COUNTS = ["expression_unique_genes", "baseline_unique_genes"]
-
-
-def _sample_counts(flagged: DataFrame, keys: list[str]) -> DataFrame:
-    """Row counts and distinct samples and keys, from one small row per sample and key."""
-    cohort = F.bool_or("in_cohort").alias("in_cohort")
-    per_sample = flagged.groupBy(*keys, "expression_sample_key", "sample_id").agg(*_row_aggs(), cohort)
-    return per_sample.groupBy(*keys).agg(
-        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ROW_COUNTS],
-        F.count_distinct("expression_sample_key").alias("expression_unique_expression_keys"),
-        F.count_distinct("sample_id").alias("merged_unique_samples"),
-        F.count_distinct(F.when(F.col("in_cohort"), F.col("sample_id"))).alias("baseline_unique_samples"),
-    )
 
 
-def _gene_counts(flagged: DataFrame, keys: list[str]) -> DataFrame:
-    """Distinct genes of all rows and of the cohort, from one row per gene."""
-    per_gene = flagged.groupBy(*keys, "gene_id").agg(F.bool_or("in_cohort").alias("in_cohort"))
-    return per_gene.groupBy(*keys).agg(
-        F.count("gene_id").alias("expression_unique_genes"),
-        F.count(F.when(F.col("in_cohort"), F.col("gene_id"))).alias("baseline_unique_genes"),
+def _long_counts(flagged: DataFrame, keys: list[str]) -> DataFrame:
+    """Row counts, and distinct samples, keys and genes, from one pass over the annotated rows.
+
+    Grouping sets reduce them to a row per sample and key and a row per gene
+    before anything is shuffled.
+    """
+    names = ["expression_sample_key", "sample_id", "gene_id"]
+    small = flagged.groupingSets([[*keys, *names[:2]], [*keys, names[2]]], *keys, *names).agg(
+        *_row_aggs(), F.bool_or("in_cohort").alias("in_cohort"), (F.grouping("gene_id") == 1).alias("per_sample"))
+    sample, gene, cohort = F.col("per_sample"), ~F.col("per_sample"), F.col("in_cohort")
+    return small.groupBy(*keys).agg(
+        *[F.coalesce(F.sum(F.when(sample, F.col(c))), F.lit(0)).alias(c) for c in ROW_COUNTS],
+        F.count_distinct(F.when(sample, F.col("expression_sample_key"))).alias("expression_unique_expression_keys"),
+        F.count_distinct(F.when(sample, F.col("sample_id"))).alias("merged_unique_samples"),
+        F.count_distinct(F.when(sample & cohort, F.col("sample_id"))).alias("baseline_unique_samples"),
+        F.count(F.when(gene, F.col("gene_id"))).alias("expression_unique_genes"),
+        F.count(F.when(gene & cohort, F.col("gene_id"))).alias("baseline_unique_genes"),
     )
 
 
@@ -134,8 +131,7 @@ def qc_summary(prepared: DataFrame, flagged: DataFrame) -> DataFrame:
     """The fourteen QC counts, all studies pooled, as (ord, metric, value) rows."""
     return (
         _as_metric_rows(prepared.agg(*_metadata_aggs()), [], "bigint", METRICS[:3])
-        .unionByName(_as_metric_rows(_sample_counts(flagged, []), [], "bigint", ROW_COUNTS + SAMPLE_COUNTS))
-        .unionByName(_as_metric_rows(_gene_counts(flagged, []), [], "bigint", GENE_COUNTS))
+        .unionByName(_as_metric_rows(_long_counts(flagged, []), [], "bigint", METRICS[3:]))
     )
 
 
@@ -163,7 +159,7 @@ def study_qc_summary(rules: DataFrame, prepared: DataFrame, flagged: DataFrame)
     """The fourteen QC counts per registered study; a study absent from a table gets 0."""
     study = ["dataset_accession"]
     wide = rules.select(F.col("accession").alias("dataset_accession"))
-    for counts in (prepared.groupBy(*study).agg(*_metadata_aggs()), _sample_counts(flagged, study), _gene_counts(flagged, study)):
+    for counts in (prepared.groupBy(*study).agg(*_metadata_aggs()), _long_counts(flagged, study)):
         wide = wide.join(counts, study, "left")
     return _as_metric_rows(wide.na.fill(0, METRICS), study, "bigint")
 
@@ -211,20 +207,20 @@ def sample_key_coverage(prepared: DataFrame, keys: DataFrame) -> DataFrame:
 
 def study_gene_coverage(flagged: DataFrame) -> DataFrame:
     """Per study with long rows: workbooks, genes, valued cells and what reaches the cohort."""
-    study = ["dataset_accession"]
-    per_sample = flagged.groupBy(*study, "source_file", "sample_id").agg(
+    study, names = ["dataset_accession"], ["source_file", "sample_id", "gene_id"]
+    small = flagged.groupingSets([[*study, *names[:2]], [*study, names[2]]], *study, *names).agg(
         F.count_if(F.col("long_once") & F.col("expression").isNotNull()).alias("valued_cells"),
         F.count_if("in_cohort").alias("cohort_rows"),
+        (F.grouping("gene_id") == 1).alias("per_sample"),
     )
-    counts = per_sample.groupBy(*study).agg(
-        F.count_distinct("source_file").alias("workbooks"),
-        F.sum("valued_cells").alias("valued_cells"),
-        F.count_distinct(F.when(F.col("cohort_rows") > 0, F.col("sample_id"))).alias("cohort_samples"),
-        F.sum("cohort_rows").alias("cohort_rows"),
-    )
-    return counts.join(_gene_counts(flagged, study), study).select(
-        *study, "workbooks", F.col("expression_unique_genes").alias("genes"), "valued_cells", "cohort_samples",
-        F.col("baseline_unique_genes").alias("cohort_genes"), "cohort_rows",
+    sample, gene, cohort = F.col("per_sample"), ~F.col("per_sample"), F.col("cohort_rows") > 0
+    return small.groupBy(*study).agg(
+        F.count_distinct(F.when(sample, F.col("source_file"))).alias("workbooks"),
+        F.count(F.when(gene, F.col("gene_id"))).alias("genes"),
+        F.sum(F.when(sample, F.col("valued_cells"))).alias("valued_cells"),
+        F.count_distinct(F.when(sample & cohort, F.col("sample_id"))).alias("cohort_samples"),
+        F.count(F.when(gene & cohort, F.col("gene_id"))).alias("cohort_genes"),
+        F.sum(F.when(sample, F.col("cohort_rows"))).alias("cohort_rows"),
     )
 
 

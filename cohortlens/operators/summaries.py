@@ -54,8 +54,8 @@ def _summary_rows(cohort: DataFrame) -> DataFrame:
     return cohort.filter(F.col("sample_id").isNotNull() & F.col("response_label").isNotNull())
 
 
-def _sample_summary(cohort: DataFrame, n_genes: Column) -> DataFrame:
-    keys = ["sample_id", "response_label"]
+def sample_metrics(cohort: DataFrame, keys: list[str], n_genes: Column) -> DataFrame:
+    """Per ``keys`` of a sample on raw values: genes, mean, exact median and share of zeros."""
     rows = _summary_rows(cohort)
     stats = rows.groupBy(*keys).agg(
         n_genes.alias("n_genes"),
@@ -65,9 +65,13 @@ def _sample_summary(cohort: DataFrame, n_genes: Column) -> DataFrame:
     medians = exact_quantiles(rows, keys, "expression", [0.5]).select(
         *keys, F.col("_q")[0].alias("median_expression")
     )
-    per_sample = stats.join(medians, keys, "left").select(
+    return stats.join(medians, keys, "left").select(
         *keys, "n_genes", "mean_expression", "median_expression", "zero_fraction"
     )
+
+
+def _sample_summary(cohort: DataFrame, n_genes: Column) -> DataFrame:
+    per_sample = sample_metrics(cohort, ["sample_id", "response_label"], n_genes)
     return ordered_positions(per_sample, column_order("response_label", "sample_id"), "position")
 
 

@@ -21,6 +21,7 @@ from cohortlens.operators import matrix as mx
 from cohortlens.operators import metadata as md
 from cohortlens.operators import quality as qa
 from cohortlens.operators import registry as rg
+from cohortlens.operators import robustness as rb
 from cohortlens.operators import summaries as sm
 from cohortlens.sources.tables import RawInputs, read_inputs
 
@@ -128,6 +129,11 @@ class CohortBuild:
     def flagged(self) -> DataFrame:
         return qa.flagged_annotation(self.long, self.prepared, self.validation)
 
+    @cached_property
+    def patient_changes(self) -> DataFrame:
+        """One row per patient and gene, read for the labels and for the changes, so cached."""
+        return self._kept(rb.patient_changes(self.long, self.prepared, self.validation))
+
     # models
     @cached_property
     def staged(self) -> DataFrame:

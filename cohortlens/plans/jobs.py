@@ -3,13 +3,15 @@
 A job validates before it writes anything. It writes the long expression
 table once and builds the cohort and the QC counts from the written copy,
 so the workbook decoding and the large shuffle run a single time and later
-steps start from a short lineage. Outputs go to ``output_dir``; without one,
-a new folder under the cluster's shared folder (``spark.checkpoint.dir``).
+steps start from a short lineage. Outputs go to ``output_dir``; without one, the
+builds use one folder for each data folder and study under the cluster's shared
+folder (``spark.checkpoint.dir``), and reports a new one.
 Every write overwrites, so a re-run replaces all outputs.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 from dataclasses import dataclass
 
@@ -18,13 +20,15 @@ from pyspark.sql import functions as F
 
 from cohortlens.operators import cohort as co
 from cohortlens.operators import matrix as mx
+from cohortlens.operators import membership as mb
 from cohortlens.operators import metadata as md
+from cohortlens.operators import onboarding as ob
 from cohortlens.operators import quality as qa
 from cohortlens.operators import registry as rg
 from cohortlens.plans.build import CohortBuild
-from cohortlens.session import scratch_path
+from cohortlens.session import output_path, scratch_path
 from cohortlens.sources.sinks import write_csv, write_parquet
-from cohortlens.sources.tables import read_inputs
+from cohortlens.sources.tables import RawInputs, read_inputs
 
 log = logging.getLogger(__name__)
 
@@ -75,7 +79,7 @@ def run_build_baseline_dataset(
         message = f"{accession}: {missing} samples have no sample key and are left out of the join"
         log.warning(message)
         warnings.append(message)
-    out = output_dir or scratch_path(spark, f"baseline-{accession}")
+    out = output_dir or output_path(spark, f"baseline-{accession}", data_dir)
     write_parquet(build.prepared, f"{out}/{PARSED_METADATA}")
     write_parquet(build.long, f"{out}/{EXPRESSION_LONG}")
     prepared = spark.read.parquet(f"{out}/{PARSED_METADATA}")
@@ -102,7 +106,7 @@ def run_build_all_baselines(spark: SparkSession, data_dir: str, output_dir: str
     """
     build = CohortBuild.from_dir(spark, data_dir)
     raw = build.inputs
-    out = output_dir or scratch_path(spark, "baselines")
+    out = output_dir or output_path(spark, "baselines", data_dir)
     by_study = ["dataset_accession"]
     write_parquet(build.prepared, f"{out}/{PARSED_METADATA}", partition_by=by_study)
     write_parquet(build.long, f"{out}/{EXPRESSION_LONG}", partition_by=by_study)
@@ -230,3 +234,39 @@ def write_pca_report(spark: SparkSession, data_dir: str, path: str) -> list[floa
     matrix = build.log_matrix()
     write_csv(dc.pca_coordinates(matrix, build.labels).orderBy("sample_id"), path, single_file=False)
     return [r["explained_variance_ratio"] for r in dc.pca_explained_variance(matrix).orderBy("component").collect()]
+
+
+DRAFT_RULES = "draft_rules"
+
+
+def run_study_onboarding(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> tuple[DataFrame, str]:
+    """The onboarding report, and where the draft rules of studies without a rule are stored as registry rows."""
+    build = CohortBuild.from_dir(spark, data_dir)
+    known = ob.known_fields(build.rules, build.soft_records).persist()
+    path = f"{output_dir or output_path(spark, 'onboarding', data_dir)}/{DRAFT_RULES}"
+    write_parquet(ob.draft_rules(build.inputs.registry, build.rules, build.soft_records, known), path)
+    return ob.onboarding_report(build.rules, known), path
+
+
+def study_onboarding_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per study, the fields that hold responses and timepoints, after writing draft rules for new studies."""
+    return run_study_onboarding(spark, data_dir)[0]
+
+
+EARLIER_COHORT = "earlier_cohort"
+DEFAULT_AS_OF = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+
+
+def run_cohort_as_of(spark: SparkSession, data_dir: str, as_of: dt.datetime, output_dir: str | None = None) -> DataFrame:
+    """The cohort from what had been fetched and loaded by ``as_of``, written as a table and read back."""
+    raw = read_inputs(spark, data_dir)
+    then = RawInputs(raw.registry, raw.soft_records.where(F.col("fetched_at") <= F.lit(as_of)), raw.workbook_cells.where(F.col("loaded_at") <= F.lit(as_of)))
+    cohort = CohortBuild(then).cohort
+    path = f"{output_dir or output_path(spark, 'as-of', data_dir)}/{EARLIER_COHORT}"
+    write_parquet(cohort, path)
+    return spark.read.schema(cohort.schema).parquet(path)
+
+
+def cohort_changes(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Samples whose cohort rows have changed since ``as_of``, after writing the cohort of that time."""
+    return mb.cohort_changes(run_cohort_as_of(spark, data_dir, as_of), CohortBuild.from_dir(spark, data_dir).cohort)

@@ -2,11 +2,15 @@
 
 Each function takes a session and the folder holding ``study_registry``,
 ``soft_records`` and ``workbook_cells`` and returns a DataFrame; jobs that
-write their outputs live in :mod:`cohortlens.plans.jobs`.
+write their outputs live in :mod:`cohortlens.plans.jobs`. In place of the folder,
+queries over the cohort take a build too, such as a stored cohort
+(:func:`cohortlens.plans.stored.open_cohort`), and then read no raw cells.
 """
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,16 +18,20 @@ from cohortlens.operators import cohort as co
 from cohortlens.operators import decomposition as dc
 from cohortlens.operators import differential as dif
 from cohortlens.operators import matrix as mx
+from cohortlens.operators import membership as mb
 from cohortlens.operators import metadata as md
 from cohortlens.operators import quality as qa
 from cohortlens.operators import registry as rg
+from cohortlens.operators import robustness as rb
 from cohortlens.operators import summaries as sm
 from cohortlens.plans.build import CohortBuild
 from cohortlens.sources.tables import read_inputs
 
+log = logging.getLogger(__name__)
+
 
-def _build(spark: SparkSession, data_dir: str) -> CohortBuild:
-    return CohortBuild.from_dir(spark, data_dir)
+def _build(spark: SparkSession, source: str | CohortBuild) -> CohortBuild:
+    return source if isinstance(source, CohortBuild) else CohortBuild.from_dir(spark, source)
 
 
 # metadata
@@ -110,15 +118,15 @@ def validate_join_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return _build(spark, data_dir).validation
 
 
-def baseline_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+def baseline_cohort(spark: SparkSession, data_dir: str | CohortBuild) -> DataFrame:
     return _build(spark, data_dir).cohort
 
 
-def stage_expression(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_expression(spark: SparkSession, data_dir: str | CohortBuild) -> DataFrame:
     return _build(spark, data_dir).staged
 
 
-def log_expression(spark: SparkSession, data_dir: str) -> DataFrame:
+def log_expression(spark: SparkSession, data_dir: str | CohortBuild) -> DataFrame:
     return _build(spark, data_dir).logged
 
 
@@ -152,126 +160,167 @@ def study_gene_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return qa.study_gene_coverage(_build(spark, data_dir).flagged)
 
 
-def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_not_null(spark: SparkSession, data_dir: str | CohortBuild) -> DataFrame:
     b = _build(spark, data_dir)
     return qa.check_not_null(b.staged, b.logged, b.mart)
 
 
-def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_accepted_values(spark: SparkSession, data_dir: str | CohortBuild) -> DataFrame:
     return qa.check_accepted_values(_build(spark, data_dir).staged)
 
 
 # groups and ranking
-def gene_group_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def gene_group_stats(spark: SparkSession, data_dir: str | CohortBuild) -> DataFrame:
     return dif.gene_group_stats(_build(spark, data_dir).logged)
 
 
-def group_contrast(spark: SparkSession, data_dir: str) -> DataFrame:
+def group_contrast(spark: SparkSession, data_dir: str | CohortBuild) -> DataFrame:
     return dif.group_contrast(dif.gene_group_stats(_build(spark, data_dir).logged))
 
 
-def differential_genes(spark: SparkSession, data_dir: str) -> DataFrame:
+def differential_genes(spark: SparkSession, data_dir: str | CohortBuild) -> DataFrame:
     return _build(spark, data_dir).mart
 
 
-def top_differential_genes(spark: SparkSession, data_dir: str, k: int = 30) -> DataFrame:
+def top_differential_genes(spark: SparkSession, data_dir: str | CohortBuild, k: int = 30) -> DataFrame:
     return _build(spark, data_dir).top_genes(k)
 
 
-def per_study_differential_genes(spark: SparkSession, data_dir: str) -> DataFrame:
+def per_study_differential_genes(spark: SparkSession, data_dir: str | CohortBuild) -> DataFrame:
     return dif.per_study_differential_genes(_build(spark, data_dir).logged)
 
 
-def select_genes(spark: SparkSession, data_dir: str, k: int = 30) -> DataFrame:
+def select_genes(spark: SparkSession, data_dir: str | CohortBuild, k: int = 30) -> DataFrame:
     b = _build(spark, data_dir)
     return dif.select_genes(b.logged, b.top_genes(k))
 
 
 # summaries
-def sample_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def sample_labels(spark: SparkSession, data_dir: str | CohortBuild) -> DataFrame:
     return _build(spark, data_dir).labels
 
 
-def response_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def response_counts(spark: SparkSession, data_dir: str | CohortBuild) -> DataFrame:
     return sm.response_counts(_build(spark, data_dir).labels)
 
 
-def study_response_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def study_response_counts(spark: SparkSession, data_dir: str | CohortBuild) -> DataFrame:
     return sm.study_response_counts(_build(spark, data_dir).cohort)
 
 
-def sample_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def sample_summary(spark: SparkSession, data_dir: str | CohortBuild) -> DataFrame:
     return sm.sample_summary(_build(spark, data_dir).cohort)
 
 
-def approx_sample_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_sample_summary(spark: SparkSession, data_dir: str | CohortBuild) -> DataFrame:
     return sm.approx_sample_summary(_build(spark, data_dir).cohort)
 
 
-def group_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def group_values(spark: SparkSession, data_dir: str | CohortBuild) -> DataFrame:
     return sm.group_values(_build(spark, data_dir).logged)
 
 
-def boxplot_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def boxplot_stats(spark: SparkSession, data_dir: str | CohortBuild) -> DataFrame:
     return sm.boxplot_stats(_build(spark, data_dir).logged)
 
 
-def approx_boxplot_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_boxplot_stats(spark: SparkSession, data_dir: str | CohortBuild) -> DataFrame:
     """Box plots that may be approximate; exact quantiles hold for groups of any size, so these are exact."""
     return boxplot_stats(spark, data_dir)
 
 
-def candidate_report(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+def candidate_report(spark: SparkSession, data_dir: str | CohortBuild, k: int = 5) -> DataFrame:
     b = _build(spark, data_dir)
     return sm.candidate_report(b.logged, b.top_genes(k))
 
 
 # matrices and components
-def gene_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+def gene_variance(spark: SparkSession, data_dir: str | CohortBuild) -> DataFrame:
     return _build(spark, data_dir).variances
 
 
-def top_variable_genes(spark: SparkSession, data_dir: str, k: int = dc.PCA_GENES) -> DataFrame:
+def top_variable_genes(spark: SparkSession, data_dir: str | CohortBuild, k: int = dc.PCA_GENES) -> DataFrame:
     return dc.top_variable_genes(_build(spark, data_dir).variances, k)
 
 
-def exploratory_top_variance(spark: SparkSession, data_dir: str, k: int = dc.EXPLORATORY_TOP) -> DataFrame:
+def exploratory_top_variance(spark: SparkSession, data_dir: str | CohortBuild, k: int = dc.EXPLORATORY_TOP) -> DataFrame:
     return dc.top_variable_genes(_build(spark, data_dir).exploratory_variances, k)
 
 
-def pivot_matrix(spark: SparkSession, data_dir: str, k: int = dc.PCA_GENES) -> DataFrame:
+def pivot_matrix(spark: SparkSession, data_dir: str | CohortBuild, k: int = dc.PCA_GENES) -> DataFrame:
     b = _build(spark, data_dir)
     return dc.pivot_matrix(b.log_cells, dc.top_variable_genes(b.variances, k))
 
 
-def heatmap_matrix(spark: SparkSession, data_dir: str, k: int = 30) -> DataFrame:
+def heatmap_matrix(spark: SparkSession, data_dir: str | CohortBuild, k: int = 30) -> DataFrame:
     b = _build(spark, data_dir)
     return dc.heatmap_matrix(b.log_cells, b.labels, b.top_genes(k))
 
 
-def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
+def standardize(spark: SparkSession, data_dir: str | CohortBuild) -> DataFrame:
     return dc.standardize(_build(spark, data_dir).log_matrix())
 
 
-def pca_scores(spark: SparkSession, data_dir: str, components: int = 2) -> DataFrame:
+def pca_scores(spark: SparkSession, data_dir: str | CohortBuild, components: int = 2) -> DataFrame:
     return dc.pca_scores(_build(spark, data_dir).log_matrix(), components)
 
 
-def pca_explained_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+def pca_explained_variance(spark: SparkSession, data_dir: str | CohortBuild) -> DataFrame:
     return dc.pca_explained_variance(_build(spark, data_dir).log_matrix())
 
 
-def pca_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def pca_report(spark: SparkSession, data_dir: str | CohortBuild) -> DataFrame:
     b = _build(spark, data_dir)
     return dc.pca_coordinates(b.log_matrix(), b.labels)
 
 
-def exploratory_pca(spark: SparkSession, data_dir: str) -> DataFrame:
+def exploratory_pca(spark: SparkSession, data_dir: str | CohortBuild) -> DataFrame:
     b = _build(spark, data_dir)
     return dc.pca_coordinates(b.exploratory_matrix(), b.labels)
 
 
+# who is in the cohort
+def sample_metadata_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    b = _build(spark, data_dir)
+    return mb.sample_metadata_history(b.rules, b.soft_records)
+
+
+def sample_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every fetched sample with its outcome; warns with the number left out for each reason."""
+    b = _build(spark, data_dir)
+    outcomes = mb.sample_attrition(b.rules, b.soft_records, b.unmatched, b.validation, b.cohort).persist()
+    left_out = {r["outcome"]: r["count"] for r in outcomes.where("outcome <> 'in_cohort'").groupBy("outcome").count().collect()}
+    if left_out:
+        log.warning("samples left out of the cohort: %s", ", ".join(f"{n} {reason}" for reason, n in sorted(left_out.items())))
+    return outcomes
+
+
+# how far findings hold
+def gene_rank_stability(spark: SparkSession, data_dir: str | CohortBuild) -> DataFrame:
+    return rb.gene_rank_stability(_build(spark, data_dir).logged)
+
+
+def paired_treatment_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rb.paired_treatment_change(_build(spark, data_dir).patient_changes)
+
+
+def tpm_expression(spark: SparkSession, data_dir: str | CohortBuild) -> DataFrame:
+    return rb.tpm_expression(_build(spark, data_dir).cohort)
+
+
+def outlier_samples(spark: SparkSession, data_dir: str | CohortBuild) -> DataFrame:
+    return rb.outlier_samples(_build(spark, data_dir).cohort)
+
+
+def gene_variance_sources(spark: SparkSession, data_dir: str | CohortBuild) -> DataFrame:
+    return rb.gene_variance_sources(_build(spark, data_dir).logged)
+
+
+def ranked_group_values(spark: SparkSession, data_dir: str | CohortBuild) -> DataFrame:
+    return rb.ranked_group_values(_build(spark, data_dir).logged)
+
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
-    "DataFrame", "SparkSession", "F", "co", "dc", "dif", "mx", "md", "qa", "rg", "sm", "CohortBuild", "read_inputs",
+    "DataFrame", "SparkSession", "F", "co", "log", "logging", "mb", "rb", "dc", "dif", "mx", "md", "qa", "rg", "sm", "CohortBuild", "read_inputs",
     "annotations",
 }]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark import StorageLevel
@@ -50,6 +51,11 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/cohortlens/{purpose}-{uuid.uuid4().hex}"
 
 
+def output_path(spark: SparkSession, purpose: str, data_dir: str) -> str:
+    """The folder for a job's outputs from ``data_dir``: the same for every run, so that a re-run replaces them."""
+    return f"{shared_dir(spark)}/cohortlens/{purpose}-{hashlib.md5(data_dir.rstrip('/').encode()).hexdigest()}"
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int, weight: Column | None = None) -> DataFrame:
     """Hint a broadcast only when the side is proven small by measuring it.
 
