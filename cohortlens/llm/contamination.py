@@ -23,6 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 WORD = re.compile(r"\w+")
 FACTORS = np.random.default_rng(5).integers(1 << 62, size=64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -162,7 +163,7 @@ def contained_items(docs: DataFrame, benchmark: DataFrame, shingle: int = 5, thr
             [batch.column(0).take(pa.array(at)), pa.array([p[0] for p in pairs], kind), pa.array([p[1] for p in pairs], pa.float64())],
             schema.names)
 
-    kind = pa.int64() if isinstance(schema["item_id"].dataType, T.LongType) else None
+    kind = to_arrow_type(schema["item_id"].dataType)
     parts = [_searched(rows, "text", items, shingle, threshold, schema, answer) for items in _item_blocks(benchmark, item_column, text_column)]
     result = parts[0]
     for part in parts[1:]:
@@ -172,7 +173,10 @@ def contained_items(docs: DataFrame, benchmark: DataFrame, shingle: int = 5, thr
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, shingle: int = 5, threshold: float = 0.8,
                       item_column: str = "item_id", text_column: str = "text") -> DataFrame:
-    """The documents that hold no test item, with all their columns."""
+    """The documents that hold no test item, with all their columns.
+
+    Null and empty texts hold none and stay; documents that repeat stay or go together.
+    """
 
     def answer(batch: pa.RecordBatch, found: list[list[tuple[object, float]]]) -> pa.RecordBatch:
         return batch.filter(pa.array([not f for f in found], pa.bool_()))

@@ -8,6 +8,7 @@ expression, so that scoring is part of Spark's generated code.
 
 from __future__ import annotations
 
+import math
 import re
 from dataclasses import dataclass
 
@@ -80,8 +81,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_documents: int = 20_000,
                 penalty: float = 0.001, label: str = "quality") -> RuleEnsemble:
     """Fit the ensemble on ``max_documents`` labelled documents at the most.
 
-    If all labels are equal, or there are none, the ensemble has no rules and
-    scores their mean, or 1 without any.
+    If all labels are equal, if there are none, or if no statistic tells them
+    apart, the ensemble has no rules and scores their mean, or 1 without any.
     """
     sample = labelled_sample(docs, labels, label, max_documents)
     names = list(text_statistics(F.col("text")))
@@ -94,7 +95,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_documents: int = 20_000,
                                     featureSubsetStrategy="onethird", seed=7).fit(vectors)
     rules = sorted(set().union(*(tree_rules(t.toDebugString, names) for t in forest.trees)))
     if not rules:
-        return RuleEnsemble((), 10.0)
+        share = rows.agg(F.avg("label")).first()[0]
+        return RuleEnsemble((), math.log(share / (1 - share)))
     statistics = {n: F.col(n) for n in names}
     held = rows.select("label", F.array(*(rule_column(r, statistics).cast("double") for r in rules)).alias("held"))
     lasso = LogisticRegression(labelCol="label", elasticNetParam=1.0, regParam=penalty, maxIter=30).fit(

@@ -313,9 +313,10 @@ def drop_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str =
         return pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], ["rest", "text"])
 
     others = [c for c in docs.columns if c != text_column]
-    rows = _packed(docs.withColumn("__null", docs[text_column].isNull()), id_column, text_column, [*others, "__null"])
+    no_text = "no_text" + "_" * max(map(len, docs.columns))  # longer than any column's name
+    rows = _packed(docs.withColumn(no_text, docs[text_column].isNull()), id_column, text_column, [*others, no_text])
     rows = rows.join(repeated_spans(docs, id_column, text_column, length), "owner", "left").select("rest", "text", "spans")
     cleaned = _map(rows, T.StructType([rows.schema["rest"], T.StructField("text", T.StringType())]), clean)
     rest = F.col("rest")
     return cleaned.select(*(
-        F.when(~rest.getField("__null"), F.col("text")).alias(c) if c == text_column else rest.getField(c).alias(c) for c in docs.columns))
+        F.when(~rest.getField(no_text), F.col("text")).alias(c) if c == text_column else rest.getField(c).alias(c) for c in docs.columns))

@@ -20,8 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-HIDDEN = re.compile(r"<!--.*?-->|<(script|style|noscript|template|head)\b.*?</\1\s*>", re.I | re.S)
-TITLE = re.compile(r"<title[^>]*>(.*?)</title\s*>", re.I | re.S)
+OPENING = re.compile(r"<(?:(!--)|(script|style|noscript|template|head)\b)", re.I)
+CLOSING = {kind: re.compile(rf"</{kind}\s*>", re.I) for kind in ("script", "style", "noscript", "template", "head", "title")} | {"!--": re.compile("-->")}
+TITLE = re.compile(r"<title[^>]*>", re.I)
 BREAK = re.compile(r"<(?:/?(?:p|div|h[1-6]|li|ul|ol|tr|table|article|section|nav|header|footer|aside|main|blockquote|pre)|br|hr)\b[^>]*>", re.I)
 TAG = re.compile(r"<[a-zA-Z/!?][^>]*>")
 BLANKS = re.compile(r"[ \t\r\f\v\xa0]{2,}|[\t\r\f\v\xa0]")
@@ -35,9 +36,37 @@ def _tidy(text: str) -> str:
     return "\n".join(filter(None, (line.strip(" ") for line in lines))).strip()
 
 
+def _tagged_part(page: str) -> int:
+    """Where a page's last tag can end; behind it, every search for the end of a tag would be in vain."""
+    return page.rfind(">") + 1
+
+
+def _without_hidden(page: str) -> str:
+    """The page without comments, scripts and the like, in one pass; what is never closed stays."""
+    kept, begin, at, unclosed = [], 0, 0, set()
+    while opening := OPENING.search(page, at):
+        kind, at = (opening[1] or opening[2]).lower(), opening.end()
+        closing = None if kind in unclosed else CLOSING[kind].search(page, at)
+        if closing:
+            kept.append(page[begin:opening.start()])
+            begin = at = closing.end()
+        else:
+            unclosed.add(kind)
+    return " ".join([*kept, page[begin:]])
+
+
 def plain_text(page: str) -> str:
     """The readable text of a page: a line for each block, without scripts, styles, comments and tags."""
-    return _tidy(TAG.sub("", BREAK.sub("\n", HIDDEN.sub(" ", page))))
+    shown = _without_hidden(page)
+    end = _tagged_part(shown)
+    return _tidy(TAG.sub("", BREAK.sub("\n", shown[:end])) + shown[end:])
+
+
+def page_title(page: str) -> str | None:
+    """The text of the first title that is closed."""
+    opening = TITLE.search(page, 0, _tagged_part(page))
+    closing = opening and CLOSING["title"].search(page, opening.end())
+    return _tidy(page[opening.end():closing.start()]).replace("\n", " ") if closing else None
 
 
 def digest(block: bytes) -> str:
@@ -54,8 +83,7 @@ def derived_records(page: str | None, uri: str | None, source_id: str, date: str
     """The conversion and the metadata record of one response."""
     page, source = page or "", digest((page or "").encode("utf-8", "surrogatepass"))
     text = plain_text(page)
-    title = TITLE.search(page)
-    facts = [("title", _tidy(title[1]).replace("\n", " ") if title else None), ("text-length", len(text)), ("payload-digest", source)]
+    facts = [("title", page_title(page)), ("text-length", len(text)), ("payload-digest", source)]
     fields = "".join(f"{k}: {v}\r\n" for k, v in facts if v is not None) + (headers or "")
     records = []
     for kind, content_type, block in (("conversion", "text/plain; charset=utf-8", text), ("metadata", "application/warc-fields", fields)):

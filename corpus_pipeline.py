@@ -1,8 +1,8 @@
 """A training corpus from raw documents: filter, deduplicate, decontaminate and mix.
 
 Every stage takes (spark, docs, data_dir) and returns the documents that it
-keeps; the last returns them in training order. ``run`` writes each stage's
-documents to the cluster's shared folder, from where the next stage reads them.
+keeps; the last returns them in training order. ``run`` writes the documents
+between stages to the cluster's shared folder, from where the next stage reads them.
 """
 
 from __future__ import annotations
@@ -54,6 +54,7 @@ STAGES = [
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all stages to the documents stored under ``data_dir``."""
     docs = read_table(spark, data_dir, "documents")
-    for number, (_, stage) in enumerate(STAGES, 1):
+    for number, (_, stage) in enumerate(STAGES[:-1], 1):
         docs = stored(stage(spark, docs, data_dir), f"corpus-{number}")
-    return docs
+    # Files are not read back in their order, so the last stage's rows are returned as they are sorted.
+    return STAGES[-1][1](spark, docs, data_dir)
