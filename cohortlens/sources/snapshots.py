@@ -31,7 +31,9 @@ def latest_snapshot(spark: SparkSession, table_dir: str) -> tuple[int | None, Da
     """The highest snapshot number and its rows, or (None, None) for a new table."""
     try:
         table = spark.read.parquet(table_dir)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None, None
     number = table.agg(F.max(SNAPSHOT)).first()[0]
     if number is None:

@@ -2,28 +2,29 @@
 
 One Structured Streaming query reads both file sources (metadata records and
 decoded workbook cells, each a folder of Parquet files), unions them into one
-envelope and hands every micro-batch to ``foreachBatch``:
-
-1. the batch's rows land in two landing tables, partitioned by study and batch
-   id; a replayed batch overwrites its own partitions, so nothing doubles;
-2. the studies the batch touched are rebuilt with the batch operators from
-   their landing rows (all arrivals so far), so late and revised records take
-   effect and the latest fetch of a sample wins whatever the arrival order;
-3. each rebuilt study's rows are written under the batch id, and a small
-   pointer table (one row per study, kept as one snapshot per batch) says
-   which batch holds a study's current rows and whether they are published.
-   A study whose keys fail validation is withheld until they pass.
+envelope and hands every micro-batch to ``foreachBatch``, which only works on
+what has arrived:
+
+1. the batch's rows land in two landing tables;
+2. its records are parsed and added to the sample versions;
+3. the workbooks it touched are brought into long form, and their headers and
+   long rows are added. A workbook that arrives in several batches is made anew
+   from the landed cells of just these batches.
+
+All tables are partitioned by study and batch; a replayed batch overwrites its
+own partitions, so nothing doubles. Readers merge by key: of a sample the latest
+fetch counts, whatever the arrival order, and of a workbook the last batch that
+touched it. Keys are validated as the cohort is read, so a study whose keys fail
+is withheld until they pass. A study's history is thus never built again for a
+small batch, however large the study is.
 
 The stream's checkpoint records which files were consumed and which batch
-committed, so a restart after a stop neither loses nor repeats input.
-
-Each batch rebuilds the studies it touched, not the whole table; a study that
-receives data in every batch is rebuilt every batch.
+committed, so a restart after a stop neither loses nor repeats input. Records
+are parsed by the registry that the stream was started with.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -32,12 +33,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from cohortlens.operators import cohort as co
+from cohortlens.operators import matrix as mx
 from cohortlens.operators import metadata as md
 from cohortlens.operators import quality as qa
-from cohortlens.operators import cohort as co
-from cohortlens.plans.build import CohortBuild
-from cohortlens.sources.snapshots import latest_snapshot, write_snapshot
-from cohortlens.sources.tables import RawInputs
+from cohortlens.operators.registry import registry_rules
+from cohortlens.session import broadcast_if_small
 
 RECORD_SCHEMA = T.StructType([
     T.StructField("source_file", T.StringType()),
@@ -60,33 +61,33 @@ CELL_SCHEMA = T.StructType([
 RECORDS = "records"
 CELLS = "cells"
 BATCH = "batch"
-
-# What can be published, and how a rebuilt study's build yields it.
-Publisher = Callable[[CohortBuild], tuple[DataFrame, DataFrame | None]]
-
-
-def _metadata(build: CohortBuild) -> tuple[DataFrame, DataFrame | None]:
-    return build.current_metadata, None
-
-
-def _cohort(build: CohortBuild) -> tuple[DataFrame, DataFrame | None]:
-    return build.cohort, build.validation
-
-
-def _study_qc(build: CohortBuild) -> tuple[DataFrame, DataFrame | None]:
-    return qa.study_qc_summary(build.rules, build.prepared, build.flagged), None
-
-
-PUBLISHERS: dict[str, Publisher] = {
-    "current_metadata": _metadata,
-    "cohort": _cohort,
-    "study_qc": _study_qc,
+VERSIONS, HEADERS, LONG, WORKBOOKS = "versions", "headers", "long", "workbooks"
+METADATA, COHORT, STUDY_QC = OUTPUTS = "current_metadata", "cohort", "study_qc"
+
+STUDY = "dataset_accession"
+TABLES = {
+    VERSIONS: (
+        "dataset_accession string, sample_id string, response_raw string, response_label string, timepoint_raw string, "
+        "timepoint string, patient_label string, expression_sample_key string, source_file string, record_no int, "
+        "fetched_at timestamp"
+    ),
+    WORKBOOKS: "dataset_accession string, source_file string",
+    HEADERS: (
+        "dataset_accession string, source_file string, gene_col int, sample_cols array<struct<col_idx:int,key:string>>, "
+        "has_rows boolean"
+    ),
+    LONG: (
+        "dataset_accession string, source_file string, row_idx int, col_idx int, gene_id string, "
+        "expression_sample_key string, expression double"
+    ),
 }
+# Workbooks number far fewer than their cells; up to this many are broadcast to the long rows.
+MAX_BROADCAST_WORKBOOKS = 1_000_000
 
 
 @dataclass
 class IngestPaths:
-    """Folders of one ingestion: its checkpoint, landing tables and published tables."""
+    """Folders of one ingestion: its checkpoint, landing tables and keyed tables."""
 
     state_dir: str
 
@@ -97,11 +98,8 @@ class IngestPaths:
     def landing(self, kind: str) -> str:
         return f"{self.state_dir}/landing/{kind}"
 
-    def published(self, name: str) -> str:
-        return f"{self.state_dir}/published/{name}"
-
-    def pointers(self, name: str) -> str:
-        return f"{self.state_dir}/pointers/{name}"
+    def table(self, name: str) -> str:
+        return f"{self.state_dir}/tables/{name}"
 
 
 def _envelope(records: DataFrame | None, cells: DataFrame | None) -> DataFrame:
@@ -118,76 +116,64 @@ def _envelope(records: DataFrame | None, cells: DataFrame | None) -> DataFrame:
     return out
 
 
-def _land(batch: DataFrame, kind: str, batch_id: int, paths: IngestPaths) -> None:
-    rows = batch.filter(F.col("kind") == kind).select(f"{kind}.*").withColumn(BATCH, F.lit(batch_id).cast("bigint"))
+def _write_batch(rows: DataFrame, path: str, study: str, batch_id: int) -> None:
+    """Write a batch's rows as partitions of their own, replacing those of an earlier try."""
     (
-        rows.write.mode("overwrite")
+        rows.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("accession", BATCH)
-        .parquet(paths.landing(kind))
+        .partitionBy(study, BATCH)
+        .parquet(path)
     )
 
 
-def _read_landing(spark: SparkSession, paths: IngestPaths, kind: str, schema: T.StructType,
-                  studies: list[str], upto: int) -> DataFrame:
-    full = T.StructType(list(schema.fields) + [T.StructField(BATCH, T.LongType())])
+def _read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """All rows of a table written by batches, with their batch; no rows before the first one."""
+    full = T.StructType([*schema.fields, T.StructField(BATCH, T.LongType())])
     try:
-        df = spark.read.schema(full).parquet(paths.landing(kind))
+        return spark.read.schema(full).parquet(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.createDataFrame([], schema)
-    return df.filter(F.col("accession").isin(*studies) & (F.col(BATCH) <= upto)).drop(BATCH)
+        return spark.createDataFrame([], full)
 
 
-def _publish(spark: SparkSession, paths: IngestPaths, name: str, rows: DataFrame, withheld: set[str],
-             studies: list[str], batch_id: int) -> None:
-    (
-        rows.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("dataset_accession", BATCH)
-        .parquet(paths.published(name))
-    )
-    _, current = latest_snapshot(spark, paths.pointers(name))
-    fresh = spark.createDataFrame(
-        [(s, batch_id, s not in withheld) for s in studies],
-        "dataset_accession string, batch bigint, published boolean",
-    )
-    pointers = fresh if current is None else current.join(fresh.select("dataset_accession"), "dataset_accession",
-                                                          "left_anti").unionByName(fresh)
-    write_snapshot(pointers.coalesce(1), paths.pointers(name), batch_id)
+def _table(spark: SparkSession, paths: IngestPaths, name: str) -> DataFrame:
+    return _read_batches(spark, paths.table(name), T.StructType.fromDDL(TABLES[name]))
+
+
+def _whole_workbooks(spark: SparkSession, paths: IngestPaths, cells: DataFrame, touched: DataFrame, batch_id: int) -> DataFrame:
+    """The cells of the touched workbooks: the batch's own, and those landed before for the same workbooks."""
+    files = F.broadcast(touched.withColumnRenamed(STUDY, "accession"))
+    before = [r[BATCH] for r in _table(spark, paths, WORKBOOKS).where(F.col(BATCH) < batch_id)
+              .join(F.broadcast(touched), [STUDY, "source_file"], "left_semi").select(BATCH).distinct().collect()]
+    if not before:
+        return cells
+    landed = _read_batches(spark, paths.landing(CELLS), CELL_SCHEMA).where(F.col(BATCH).isin(before))
+    return cells.unionByName(landed.join(files, ["accession", "source_file"], "left_semi").select(*cells.columns))
 
 
 def process_batch(spark: SparkSession, registry: DataFrame, paths: IngestPaths, outputs: list[str],
                   batch: DataFrame, batch_id: int) -> None:
-    """Land one micro-batch and rebuild the studies it touched."""
+    """Add one micro-batch to the tables that ``outputs`` are read from."""
     batch = batch.persist()
-    touched = sorted(
-        r[0] for r in batch.select(F.coalesce(F.col(f"{RECORDS}.accession"), F.col(f"{CELLS}.accession")))
-        .distinct().collect() if r[0] is not None
-    )
-    _land(batch, RECORDS, batch_id, paths)
-    _land(batch, CELLS, batch_id, paths)
+    records, cells = (batch.where(F.col("kind") == kind).select(f"{kind}.*") for kind in (RECORDS, CELLS))
+    _write_batch(records, paths.landing(RECORDS), "accession", batch_id)
+    _write_batch(cells, paths.landing(CELLS), "accession", batch_id)
+    rules = registry_rules(registry).persist()
+    _write_batch(md.parsed_versions(rules, records).select(*md.CURRENT_COLUMNS), paths.table(VERSIONS), STUDY, batch_id)
+    if set(outputs) & {COHORT, STUDY_QC}:
+        # The files of one batch: their number is bounded by what a trigger takes.
+        touched = cells.select(F.col("accession").alias(STUDY), "source_file").distinct().persist()
+        whole = _whole_workbooks(spark, paths, cells, touched, batch_id)
+        headers = mx.matrix_headers(rules, whole).persist()
+        _write_batch(headers.withColumnRenamed("accession", STUDY), paths.table(HEADERS), STUDY, batch_id)
+        _write_batch(mx.long_cells(rules, whole, headers).select(*mx.LONG_COLUMNS), paths.table(LONG), STUDY, batch_id)
+        _write_batch(touched, paths.table(WORKBOOKS), STUDY, batch_id)
+        headers.unpersist()
+        touched.unpersist()
+    rules.unpersist()
     batch.unpersist()
-    if not touched:
-        return
-    inputs = RawInputs(
-        registry=registry,
-        soft_records=_read_landing(spark, paths, RECORDS, RECORD_SCHEMA, touched, batch_id),
-        workbook_cells=_read_landing(spark, paths, CELLS, CELL_SCHEMA, touched, batch_id),
-    )
-    build = CohortBuild(inputs, accessions=touched)
-    registered = {r["accession"] for r in build.rules.select("accession").collect()}
-    studies = [s for s in touched if s in registered]
-    if not studies:
-        return
-    for name in outputs:
-        rows, validation = PUBLISHERS[name](build)
-        withheld = set()
-        if validation is not None:
-            withheld = set(studies) - {r["dataset_accession"] for r in validation.filter("passed").collect()}
-        _publish(spark, paths, name, rows, withheld, studies, batch_id)
 
 
 def start_ingest(
@@ -201,7 +187,7 @@ def start_ingest(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the ingestion stream over the given sources; returns the running query."""
-    outputs = outputs or list(PUBLISHERS)
+    outputs = outputs or list(OUTPUTS)
     paths = IngestPaths(state_dir)
 
     def source(path: str | None, schema: T.StructType) -> DataFrame | None:
@@ -220,28 +206,6 @@ def start_ingest(
     return writer.start()
 
 
-def read_published(spark: SparkSession, state_dir: str, name: str) -> DataFrame | None:
-    """Current rows of a published table: each study's rows from the batch its pointer names.
-
-    Withheld studies contribute nothing. The pointer table holds one row per
-    study, so it is small enough to broadcast.
-    """
-    paths = IngestPaths(state_dir)
-    _, pointers = latest_snapshot(spark, paths.pointers(name))
-    if pointers is None:
-        return None
-    live = pointers.filter("published").select("dataset_accession", BATCH)
-    if live.isEmpty():
-        return None
-    try:
-        table = spark.read.parquet(paths.published(name))
-    except AnalysisException as error:
-        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":  # raised for a table without rows
-            raise
-        return None
-    return table.join(F.broadcast(live), ["dataset_accession", BATCH], "left_semi").drop(BATCH)
-
-
 def run_ingest(spark: SparkSession, registry: DataFrame, state_dir: str, records_source: str | None,
                cells_source: str | None, outputs: list[str], files_per_trigger: int | None = None) -> None:
     """Consume everything available now, then stop (a restartable catch-up run)."""
@@ -251,45 +215,29 @@ def run_ingest(spark: SparkSession, registry: DataFrame, state_dir: str, records
         raise query.exception()
 
 
-METADATA_SCHEMA = (
-    "dataset_accession string, sample_id string, response_raw string, response_label string, timepoint_raw string, "
-    "timepoint string, patient_label string, expression_sample_key string, source_file string, record_no int, "
-    "fetched_at timestamp"
-)
-COHORT_SCHEMA = (
-    "gene_id string, expression_sample_key string, expression double, sample_id string, patient_label string, "
-    "response_label string, timepoint string, dataset_accession string"
-)
+def published_metadata(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The current version of every sample that has arrived (empty before anything has)."""
+    return md.current_versions(_table(spark, IngestPaths(state_dir), VERSIONS).drop(BATCH)).select(*md.CURRENT_COLUMNS)
 
 
-def published_metadata(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The current-metadata table kept by the stream (empty before anything is published)."""
-    rows = read_published(spark, state_dir, "current_metadata")
-    return spark.createDataFrame([], METADATA_SCHEMA) if rows is None else rows.select(*md.CURRENT_COLUMNS)
+def _matrices(spark: SparkSession, state_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The long rows and the sample keys of all workbooks, each as its last batch left it."""
+    paths = IngestPaths(state_dir)
+    last = _table(spark, paths, WORKBOOKS).groupBy(STUDY, "source_file").agg(F.max(BATCH).alias(BATCH))
+    last = broadcast_if_small(last, MAX_BROADCAST_WORKBOOKS)
+    long, headers = (_table(spark, paths, name).join(last, [STUDY, "source_file", BATCH], "left_semi").drop(BATCH) for name in (LONG, HEADERS))
+    return long, mx.matrix_keys(headers.withColumnRenamed(STUDY, "accession"))
 
 
 def published_cohort(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The published cohort: rows of the studies whose keys currently validate."""
-    rows = read_published(spark, state_dir, "cohort")
-    return spark.createDataFrame([], COHORT_SCHEMA) if rows is None else rows.select(*co.COHORT_COLUMNS)
+    """The cohort of everything that has arrived: rows of the studies whose keys currently validate."""
+    long, keys = _matrices(spark, state_dir)
+    prepared = published_metadata(spark, state_dir).select(*md.PREPARED_COLUMNS).persist()
+    return co.baseline_cohort(long, prepared, co.validate_join_keys(prepared, keys))
 
 
 def published_study_qc(spark: SparkSession, state_dir: str, registry: DataFrame) -> DataFrame:
     """Per-study QC counts; registered studies that never received data count zero."""
-    from cohortlens.operators.registry import registry_rules
-
-    published = read_published(spark, state_dir, "study_qc")
-    studies = registry_rules(registry).select(F.col("accession").alias("dataset_accession"))
-    zeros = studies.select(
-        "dataset_accession",
-        F.explode(F.array(*[
-            F.struct(F.lit(i + 1).cast("bigint").alias("ord"), F.lit(m).alias("metric"),
-                     F.lit(0).cast("bigint").alias("value"))
-            for i, m in enumerate(qa.METRICS)
-        ])).alias("m"),
-    ).select("dataset_accession", "m.ord", "m.metric", "m.value")
-    if published is None:
-        return zeros
-    published = published.select("dataset_accession", "ord", "metric", "value")
-    missing = zeros.join(published.select("dataset_accession").distinct(), "dataset_accession", "left_anti")
-    return published.unionByName(missing)
+    long, keys = _matrices(spark, state_dir)
+    prepared = published_metadata(spark, state_dir).select(*md.PREPARED_COLUMNS).persist()
+    return qa.study_qc_summary(registry_rules(registry), prepared, qa.flagged_annotation(long, prepared, co.validate_join_keys(prepared, keys)))

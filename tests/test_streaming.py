@@ -3,6 +3,7 @@
 import datetime as dt
 
 from cohortlens.operators import metadata as md
+from cohortlens.operators import quality as qa
 from cohortlens.plans.build import CohortBuild
 from cohortlens.plans.jobs import upsert_current_metadata
 from cohortlens.sources.snapshots import latest_snapshot
@@ -93,3 +94,32 @@ def test_cells_without_metadata_publish_an_empty_cohort(spark, tmp_path):
     _write(spark, cell_rows(), CELL_SCHEMA, cells_dir)
     ingest.run_ingest(spark, registry, state, None, cells_dir, ["cohort"], None)
     assert ingest.published_cohort(spark, state).count() == 0
+
+
+def test_a_small_batch_reads_no_history_and_a_split_workbook_is_made_whole(spark, tmp_path, monkeypatch):
+    """The cells of a workbook arrive in two batches, then a record alone; the landed cells are read for the former only."""
+    registry = spark.createDataFrame(registry_rows(), REGISTRY_SCHEMA)
+    records_dir, cells_dir, state = str(tmp_path / "rec"), str(tmp_path / "cells"), str(tmp_path / "state")
+    cells, reads = cell_rows(), []
+    original = ingest._read_batches
+
+    def counted(spark, path, schema):
+        reads.append(path)
+        return original(spark, path, schema)
+
+    _write(spark, record_rows(), RECORD_SCHEMA, records_dir)
+    _write(spark, cells[::2], CELL_SCHEMA, cells_dir)
+    ingest.run_ingest(spark, registry, state, records_dir, cells_dir, ["cohort", "study_qc"])
+    _write(spark, cells[1::2], CELL_SCHEMA, cells_dir)
+    ingest.run_ingest(spark, registry, state, records_dir, cells_dir, ["cohort", "study_qc"])
+    expected = _expected_metadata(spark, record_rows())
+    assert sorted(map(tuple, ingest.published_cohort(spark, state).collect())) == sorted(map(tuple, expected.cohort.collect()))
+
+    monkeypatch.setattr(ingest, "_read_batches", counted)
+    _write(spark, _revisions(), RECORD_SCHEMA, records_dir)
+    ingest.run_ingest(spark, registry, state, records_dir, cells_dir, ["cohort", "study_qc"])
+    assert not [p for p in reads if "landing" in p or p.endswith(("/long", "/versions"))]
+    after = _expected_metadata(spark, record_rows() + _revisions())
+    assert sorted(map(tuple, ingest.published_cohort(spark, state).collect())) == sorted(map(tuple, after.cohort.collect()))
+    qc = ingest.published_study_qc(spark, state, registry)
+    assert sorted(map(tuple, qc.collect())) == sorted(map(tuple, qa.study_qc_summary(after.rules, after.prepared, after.flagged).collect()))
