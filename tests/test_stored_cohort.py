@@ -58,6 +58,9 @@ def test_a_later_session_opens_it_and_raw_inputs_are_refused(spark, cohort, raw,
     other.sql(f"DROP TABLE {stored._table_name(path)}")
     again = stored.open_cohort(other, path)
     assert rounded(again.cohort) == rounded(raw.cohort)
+    other.sql(f"DROP TABLE {stored._table_name(path)}")
+    fewer = stored.store_cohort(raw.cohort.where("gene_id > 'GX5'"), path, buckets=3)
+    assert 0 < fewer.cohort.count() < raw.cohort.count()
     with pytest.raises(ValueError):
         again.prepared
 
