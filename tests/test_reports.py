@@ -64,12 +64,12 @@ def test_study_counts(build):
     assert _rows(qa.sample_key_coverage(build.prepared, build.matrix_keys)) == [(ACCESSION, 7, 8, 7, 0, 1, 1)]
 
 
-def test_long_rows_are_not_copied_for_distinct_counts(build):
-    for counts in (qa._sample_counts, qa._gene_counts):
-        plan = counts(build.flagged, [])._jdf.queryExecution().optimizedPlan().toString()
-        # Spark copies rows (Expand) for distinct counts: here only rows already aggregated, before the joins that make long rows.
-        _, copies, below = plan.partition("Expand")
-        assert not copies or "Aggregate" in below.split("Join")[0]
+def test_long_rows_are_made_once_and_reduced_before_a_shuffle(build):
+    execution = qa._long_counts(build.flagged, [])._jdf.queryExecution()
+    assert execution.optimizedPlan().toString().count("explode(sample_cols") == 1
+    # The copies that grouping sets make (Expand) go straight into a partial aggregate.
+    above, copies, _ = execution.sparkPlan().toString().partition("Expand")
+    assert copies and "Aggregate" in above.splitlines()[-2] + above.splitlines()[-3]
 
 
 def test_estimated_sample_summary_agrees(build):
