@@ -14,12 +14,14 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlens.operators import coexpression as cx
 from cohortlens.operators import cohort as co
 from cohortlens.operators import decomposition as dc
 from cohortlens.operators import differential as dif
 from cohortlens.operators import matrix as mx
 from cohortlens.operators import membership as mb
 from cohortlens.operators import metadata as md
+from cohortlens.operators import prediction as pr
 from cohortlens.operators import quality as qa
 from cohortlens.operators import registry as rg
 from cohortlens.operators import robustness as rb
@@ -320,7 +322,15 @@ def ranked_group_values(spark: SparkSession, data_dir: str | CohortBuild) -> Dat
     return rb.ranked_group_values(_build(spark, data_dir).logged)
 
 
+def response_prediction(spark: SparkSession, data_dir: str | CohortBuild) -> DataFrame:
+    return pr.response_prediction(_build(spark, data_dir).logged)
+
+
+def gene_modules(spark: SparkSession, data_dir: str | CohortBuild, min_correlation: float = 0.6, min_samples: int = 10) -> DataFrame:
+    return cx.gene_modules(_build(spark, data_dir).logged, min_correlation, min_samples)
+
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
-    "DataFrame", "SparkSession", "F", "co", "log", "logging", "mb", "rb", "dc", "dif", "mx", "md", "qa", "rg", "sm", "CohortBuild", "read_inputs",
+    "DataFrame", "SparkSession", "F", "co", "cx", "pr", "log", "logging", "mb", "rb", "dc", "dif", "mx", "md", "qa", "rg", "sm", "CohortBuild", "read_inputs",
     "annotations",
 }]
