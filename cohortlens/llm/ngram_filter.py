@@ -185,7 +185,8 @@ def fit_ngrams(docs: DataFrame, text_column: str = "text", frequent_share: float
     """Count the words and word pairs of all texts; a null text counts as empty.
 
     Words that make up ``frequent_share`` of all tokens, so ``1 /
-    frequent_share`` at the most, are sent to the workers with exact counts.
+    frequent_share`` at the most, are sent to the workers with exact counts, which
+    only the exact columns of a score use.
     """
     texts = docs.select(F.col(text_column).alias("text"))
 
@@ -209,8 +210,9 @@ def fit_ngrams(docs: DataFrame, text_column: str = "text", frequent_share: float
                 key, n = np.unique(by_part(grams, parts), return_counts=True)
                 cuts = part_cuts(key, parts)
                 keys, n = key.astype(np.uint32), np.minimum(n, 0xFFFFFFFF).astype(np.uint32)
+                filled = np.flatnonzero(np.diff(cuts))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.arange(parts, dtype=np.int32)), *(pa.array([pack(x[a:b]) for a, b in zip(cuts, cuts[1:])], pa.binary()) for pack, x in ((squeezed_keys, keys), (squeezed, n)))],
+                    [pa.array(filled.astype(np.int32)), *(pa.array([pack(x[cuts[i]:cuts[i + 1]]) for i in filled], pa.binary()) for pack, x in ((squeezed_keys, keys), (squeezed, n)))],
                     ["part", "keys", "counts"])
 
     def build(key: tuple, table: pa.Table) -> pa.Table:
@@ -260,12 +262,12 @@ def score_ngrams(docs: DataFrame, model: NgramModel, id_column: str = "doc_id",
     shared = docs.sparkSession.sparkContext.broadcast((model.frequent, model.frequent_counts))
     rows = docs.select(F.xxhash64(docs[id_column], docs[text_column]).alias("key"), F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
 
-    def asked(word: np.ndarray, tokens: np.ndarray, exact: np.ndarray) -> np.ndarray:
-        """The n-grams to look up for a run: all its pairs, then its words that aren't frequent."""
-        return by_part(np.concatenate([pair_grams(tokens), word_grams(word[~exact])]), parts)
+    def asked(word: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+        """The n-grams to look up for a run: all its pairs, then its distinct words."""
+        return by_part(np.concatenate([pair_grams(tokens), word_grams(word)]), parts)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """For each run of texts its tokens, under a negative part of its own, and the keys to look up in every part."""
+        """For each run of texts its tokens, under a negative part of its own, and the keys to look up in each part that has some."""
         ids, run = TokenIds(), TaskContext.get().partitionId() << 32
         for batch in batches:
             for first, tokens, lengths in token_slices(batch, 2, ids):
@@ -275,15 +277,16 @@ def score_ngrams(docs: DataFrame, model: NgramModel, id_column: str = "doc_id",
                 rank = np.empty(len(order), np.uint32)
                 rank[order] = np.arange(len(order), dtype=np.uint32)
                 word = word[order]
-                key = np.unique(asked(word, tokens, known(word, *shared.value)[0]))
+                key = np.unique(asked(word, tokens))
                 cuts, keys = part_cuts(key, parts), key.astype(np.uint32)
+                filled = np.flatnonzero(np.diff(cuts))
                 of_run = batch.slice(first, len(lengths))
                 texts = pa.StructArray.from_arrays([*of_run.columns[:2], pa.array(lengths, pa.int64())], ["key", "doc_id", "n_tokens"])
-                offsets = pa.array([0] + [len(lengths)] * (parts + 1), pa.int32())
+                offsets = pa.array([0] + [len(lengths)] * (len(filled) + 1), pa.int32())
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([run] * (parts + 1), pa.int64()), pa.array([-1 - run, *range(parts)], pa.int64()),
-                     pa.array([squeezed(rank[at]), *(squeezed_keys(keys[a:b]) for a, b in zip(cuts, cuts[1:]))], pa.binary()),
-                     pa.array([word.tobytes()] + [None] * parts, pa.binary()), pa.ListArray.from_arrays(offsets, texts)], questions.names)
+                    [pa.array([run] * (len(filled) + 1), pa.int64()), pa.array([-1 - run, *filled.tolist()], pa.int64()),
+                     pa.array([squeezed(rank[at]), *(squeezed_keys(keys[cuts[i]:cuts[i + 1]]) for i in filled)], pa.binary()),
+                     pa.array([word.tobytes()] + [None] * len(filled), pa.binary()), pa.ListArray.from_arrays(offsets, texts)], questions.names)
                 run += 1
 
     def score(table: pa.Table) -> pa.Table:
@@ -294,11 +297,11 @@ def score_ngrams(docs: DataFrame, model: NgramModel, id_column: str = "doc_id",
         lengths = texts.field("n_tokens").to_numpy()
         at = unsqueezed(numbers)
         word = np.frombuffer(table.column("words")[0].as_py(), np.uint64)
-        exact, rough = known(word, *shared.value)
-        base = np.where(exact, np.log10((rough + 1) / total), 0.0)
+        exact, count = known(word, *shared.value)
+        base = np.where(exact, np.log10((count + 1) / total), 0.0)
         tokens = word[at]
-        found = np.concatenate([unsqueezed(c) for c in counts]).view(np.float32)[np.unique(asked(word, tokens, exact), return_inverse=True)[1]].astype(float)
-        rough[~exact] = found[len(tokens):]
+        found = np.concatenate([unsqueezed(c) for c in counts]).view(np.float32)[np.unique(asked(word, tokens), return_inverse=True)[1]].astype(float)
+        rough = found[len(tokens):]
         alone = ((rough + 1) / total)[at]
         # The last token of a run ends a text, as does what stands before the first.
         before = np.r_[rough[at[-1]], rough[at[:-1]]]

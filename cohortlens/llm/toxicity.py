@@ -73,9 +73,16 @@ def _noisy_or(labels: np.ndarray, doc: np.ndarray, sentence: np.ndarray, term: n
         toxic = 1 - (1 - leak) * np.exp(np.bincount(owner, log_clean, len(labels)))
         pull = labels / np.maximum(toxic, 1e-12) - 1
         per_sentence = pull[owner] * p
-        slope = np.r_[np.bincount(term, per_sentence[sentence], terms) - penalty * theta[:terms], per_sentence.sum(), leak * pull.sum()] / len(labels)
+        slope = np.r_[np.bincount(term, per_sentence[sentence], terms), per_sentence.sum(), leak * pull.sum()]
+        # At zero, a weight moves only if the labels pull harder than the penalty.
+        pulled = np.sign(slope[:terms]) * np.maximum(np.abs(slope[:terms]) - penalty, 0)
+        slope[:terms] = np.where(theta[:terms] == 0, pulled, slope[:terms] - penalty * np.sign(theta[:terms]))
+        slope /= len(labels)
         mean, spread = 0.9 * mean + 0.1 * slope, 0.99 * spread + 0.01 * slope ** 2
-        theta += 0.1 * (mean / (1 - 0.9 ** step)) / (np.sqrt(spread / (1 - 0.99 ** step)) + 1e-9)
+        moved = theta + 0.1 * (mean / (1 - 0.9 ** step)) / (np.sqrt(spread / (1 - 0.99 ** step)) + 1e-9)
+        # A weight that would change its sign stops at zero.
+        moved[:terms][theta[:terms] * moved[:terms] < 0] = 0
+        theta = moved
     return theta[:terms], float(theta[-2]), float(1 / (1 + np.exp(-theta[-1])))
 
 
@@ -91,15 +98,17 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: int, i
     return rows.join(F.broadcast(chosen), "id").select("text", "label")
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, max_documents: int = 20_000, max_terms: int = 200, min_documents: int = 3,
-                 min_lift: float = 3.0, rounds: int = 400, penalty: float = 0.005, label: str = "toxic") -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_documents: int = 20_000, min_excess: float = 4.0, min_documents: int = 3,
+                 min_lift: float = 3.0, rounds: int = 400, penalty: float = 0.3, label: str = "toxic") -> ToxicityModel:
     """Fit the model on ``max_documents`` labelled documents at the most.
 
     Terms that stand in ``min_documents`` documents take part if the odds that
     a document with them is toxic are ``min_lift`` times those of any document,
-    ``max_terms`` at the most. Odds have no upper end, so a term can pass
-    whatever share of the documents is toxic. Without such terms every document
-    gets that share as its score.
+    and if chance would have to err by ``min_excess`` standard deviations to make
+    as many of them toxic. Odds have no upper end, so a term can pass whatever
+    share of the documents is toxic. The number of terms is not limited: those
+    whose pull on the labels is below ``penalty`` get no weight. Without such
+    terms every document gets the share of toxic ones as its score.
     """
     sample = labelled_sample(docs, labels, label, max_documents)
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), F.lit(1)))
@@ -111,9 +120,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_documents: int = 20_000
         F.count("*").alias("n"), F.sum("label").alias("toxic"))
     counts = sample.agg(F.count("*").alias("n"), F.coalesce(F.sum("label"), F.lit(0)).alias("toxic")).first()
     rate = counts["toxic"] / max(1, counts["n"])
-    excess = (F.col("toxic") - F.col("n") * rate) / F.sqrt(F.col("n") * max(rate, 1e-9))
+    excess = (F.col("toxic") - F.col("n") * rate) / F.sqrt(F.col("n") * max(rate * (1 - rate), 1e-9))
     telling = F.col("toxic") * (1 - rate) > min_lift * rate * (F.col("n") - F.col("toxic"))
-    chosen = terms.where((F.col("n") >= min_documents) & telling).orderBy(excess.desc(), "word").limit(max_terms)
+    chosen = terms.where((F.col("n") >= min_documents) & telling & (excess >= min_excess)).orderBy("word")
     known = [r["word"] for r in chosen.select("word").collect()]
     if not known:
         return ToxicityModel({}, -4.0, rate)
@@ -136,7 +145,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_documents: int = 20_000
             term += bag
             n += 1
     found = _noisy_or(np.array([r["label"] for r in rows], float), *(np.array(x, np.int64) for x in (doc, sentence, term)), len(known), rounds, penalty)
-    return ToxicityModel(dict(zip(known, found[0].tolist())), *found[1:])
+    return ToxicityModel({w: x for w, x in zip(known, found[0].tolist()) if x}, *found[1:])
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, id_column: str = "doc_id", text_column: str = "text", offending: float = 0.5) -> DataFrame:

@@ -168,6 +168,34 @@ def test_ngram_scores(spark, docs, texts):
     assert sum(r.score for r in rows) > sum(r.base_score for r in rows)
 
 
+def test_ngram_scores_equal_a_plain_model(spark):
+    """Against exact counts, rounded as the filter rounds them; few probes find a bit that another n-gram has set."""
+    rnd = np.random.default_rng(6)
+    trained, asked = ([" ".join(f"w{int(w)}" for w in rnd.zipf(1.3, 40) % 400) for _ in range(150)] for _ in range(2))
+    docs = spark.createDataFrame(list(enumerate(trained)), "doc_id long, text string")
+    rows = {r.doc_id: r for r in ngram_filter.score_ngrams(docs.sparkSession.createDataFrame(list(enumerate(asked)), docs.schema), ngram_filter.fit_ngrams(docs)).collect()}
+    words, pairs = Counter(), Counter()
+    for t in trained:
+        tokens = [*t.split(), None]
+        words.update(tokens)
+        pairs.update(zip([None, *tokens], tokens))
+    total = sum(words.values()) + len(words) + 1
+
+    def rounded(n):
+        return n if n < 1.5 else 1.5 ** (np.floor(np.log(n) / np.log(1.5) + 1e-9) + 0.5)
+
+    errors = []
+    for i, t in enumerate(asked):
+        tokens, score = [*t.split(), None], 0.0
+        for before, token in zip([None, *tokens], tokens):
+            alone = (rounded(words[token]) + 1) / total
+            after = min(rounded(pairs[before, token]) / max(1, rounded(words[before])), 1)
+            score += np.log10(min(1, 0.25 * after + 0.75 * alone if words[before] else alone))
+        errors.append(abs(rows[i].score / score - 1))
+        assert rows[i].n_known == sum(words[w] > 0 for w in tokens)
+    assert np.median(errors) < 0.01 and max(errors) < 0.05
+
+
 def test_pairs_seen_once_count_in_a_large_corpus(spark):
     common = spark.range(101, numPartitions=16).select("id", F.repeat(F.lit("a "), 1_000_000).alias("text"))
     pair = spark.createDataFrame([(200, "zig zag")], "id long, text string")
@@ -213,6 +241,16 @@ def test_toxicity_on_held_out_documents_and_sentences(spark):
     assert all(0 <= r.score <= 1 for r in rows)
 
 
+def test_toxicity_scores_equal_a_plain_noisy_or(spark):
+    model = toxicity.ToxicityModel({"vile": 3.0, "scum": 2.0, "vile-": 0.5}, -2.0, 0.01)
+    texts = {1: "Fine words. You vile scum! Vilely done", 2: "", 3: None, 4: "clean", 5: "scum\nscum"}
+    rows = {r.doc_id: r for r in toxicity.score_toxicity(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), model).collect()}
+    chance = [[1 / (1 + np.exp(-x)) for x in logits] for logits in ([3.0, -1.5], [], [], [], [0.0, 0.0])]
+    for i, sentences in enumerate(chance, 1):
+        assert abs(rows[i].score - (1 - 0.99 * np.prod([1 - p for p in sentences]))) < 1e-12
+    assert [texts[1][s.begin:s.end].strip() for s in rows[1].sentences] == ["You vile scum"]
+
+
 def test_toxicity_when_half_or_all_of_the_labels_are_toxic(spark):
     docs, labels = _labelled(spark, every=2)
     model = toxicity.fit_toxicity(docs, labels.where("doc_id < 300"))
