@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
+from cohortlens.llm.common import stored
+from cohortlens.session import scratch_path
+
 WORD = re.compile(r"\w+")
 FACTORS = np.random.default_rng(5).integers(1 << 62, size=64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 BLOCK_WORDS = 2_000_000
@@ -122,18 +126,26 @@ class ItemIndex:
         return found
 
 
-def _item_blocks(benchmark: DataFrame, item_column: str, text_column: str) -> list[list[tuple[object, str | None]]]:
-    """The test items in blocks of bounded length, each small enough to send to every worker."""
+def _item_blocks(benchmark: DataFrame, item_column: str, text_column: str) -> list[DataFrame]:
+    """``item`` and ``text`` of the test items in blocks of bounded length, each small enough to send to every worker.
+
+    The items are stored by block, so that each search reads no other block.
+    """
     items = benchmark.select(F.col(item_column).alias("item"), F.col(text_column).alias("text")).distinct()
     length = items.agg(F.coalesce(F.sum(F.length("text")), F.lit(0)).alias("n")).first()["n"]
     blocks = 1 + length // (6 * BLOCK_WORDS)
-    part = F.pmod(F.xxhash64("item", "text"), F.lit(blocks))
-    return [[tuple(r) for r in items.where(part == b).collect()] for b in range(blocks)]
+    if blocks == 1:
+        return [items]
+    path = scratch_path(benchmark.sparkSession, "test-items")
+    numbered = items.withColumn("block", F.pmod(F.xxhash64("item", "text"), F.lit(blocks)))
+    numbered.repartition("block").write.partitionBy("block").parquet(path)
+    kept = benchmark.sparkSession.read.schema(numbered.schema).parquet(path)
+    return [kept.where(F.col("block") == b).drop("block") for b in range(blocks)]
 
 
-def _searched(docs: DataFrame, column: str, items: list, shingle: int, threshold: float, schema: T.StructType,
+def _searched(docs: DataFrame, column: str, block: DataFrame, shingle: int, threshold: float, schema: T.StructType,
               answer: Callable[[pa.RecordBatch, list[list[tuple[object, float]]]], pa.RecordBatch]) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(items)
+    shared = docs.sparkSession.sparkContext.broadcast([tuple(r) for r in block.collect()])
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = ItemIndex(shared.value, shingle, threshold)
@@ -150,7 +162,9 @@ def contained_items(docs: DataFrame, benchmark: DataFrame, shingle: int = 5, thr
     An item is held when the document has at least ``threshold`` of its word
     shingles; letter case and punctuation don't matter. Items with fewer words
     than a shingle count as one shingle; items and texts without words match
-    nothing. Repeated documents are reported each, repeated items once.
+    nothing. Repeated documents are reported each, repeated items once. A
+    benchmark of many millions of words is searched in blocks, each of which
+    reads the documents once.
     """
     rows = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
     schema = T.StructType([T.StructField("doc_id", docs.schema[id_column].dataType),
@@ -164,11 +178,8 @@ def contained_items(docs: DataFrame, benchmark: DataFrame, shingle: int = 5, thr
             schema.names)
 
     kind = to_arrow_type(schema["item_id"].dataType)
-    parts = [_searched(rows, "text", items, shingle, threshold, schema, answer) for items in _item_blocks(benchmark, item_column, text_column)]
-    result = parts[0]
-    for part in parts[1:]:
-        result = result.union(part)
-    return result
+    blocks = _item_blocks(benchmark, item_column, text_column)
+    return reduce(DataFrame.union, (_searched(rows, "text", block, shingle, threshold, schema, answer) for block in blocks))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, shingle: int = 5, threshold: float = 0.8,
@@ -181,6 +192,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, shingle: int = 5, t
     def answer(batch: pa.RecordBatch, found: list[list[tuple[object, float]]]) -> pa.RecordBatch:
         return batch.filter(pa.array([not f for f in found], pa.bool_()))
 
-    for items in _item_blocks(benchmark, item_column, text_column):
-        docs = _searched(docs, text_column, items, shingle, threshold, docs.schema, answer)
-    return docs
+    *earlier, last = _item_blocks(benchmark, item_column, text_column)
+    for block in earlier:  # stored, so that no task holds two blocks at once
+        docs = stored(_searched(docs, text_column, block, shingle, threshold, docs.schema, answer), "uncontaminated")
+    return _searched(docs, text_column, last, shingle, threshold, docs.schema, answer)

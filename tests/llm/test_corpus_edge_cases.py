@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from cohortlens.llm import contamination, mixing, quality, repeats, warc
+from cohortlens.llm import contamination, mixing, quality, repeats, simhash, warc
 
 HIDDEN = re.compile(r"<!--.*?-->|<(script|style|noscript|template|head)\b.*?</\1\s*>", re.I | re.S)
 
@@ -69,3 +69,61 @@ def test_equal_positions_follow_id_and_copy(spark):
     docs = spark.createDataFrame([(i, "", "a") for i in range(9, 0, -1)], "doc_id long, text string, source string").repartition(4)
     found = [r.doc_id for r in mixing.training_order(docs, ((1.0,),), share=1.0, most=2.0).collect()]
     assert found == sorted(found)
+
+
+@pytest.mark.parametrize("block_words", [20, 2_000_000])
+def test_contained_items_equal_brute_force_in_blocks_of_any_size(spark, monkeypatch, block_words):
+    monkeypatch.setattr(contamination, "BLOCK_WORDS", block_words)
+    rnd = random.Random(12)
+    prose = lambda n: [f"w{rnd.randrange(40)}" for _ in range(n)]
+    items = {i: prose(rnd.choice([2, 4, 5, 8, 30, 45])) for i in range(25)}
+    texts = {}
+    for i in range(40):
+        held = list(items[rnd.randrange(25)])
+        if i % 3 == 0:
+            held[rnd.randrange(len(held))] = "other"
+        texts[i] = prose(rnd.randint(0, 300)) + held + prose(rnd.randint(0, 50))
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()] + [(50, None), (51, "")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in items.items()] + [(99, None)], "item_id long, text string")
+
+    def shingles(words, size):
+        return {tuple(words[i:i + size]) for i in range(len(words) - size + 1)}
+
+    expected = {}
+    for i, text in texts.items():
+        for k, item in items.items():
+            wanted = shingles(item, min(5, len(item)))
+            share = len(wanted & shingles(text, min(5, len(item)))) / len(wanted)
+            if share >= 0.8:
+                expected[i, k] = share
+    found = contamination.contained_items(docs, benchmark).collect()
+    assert len(found) == len(expected) > 30 and {(r.doc_id, r.item_id): r.containment for r in found} == expected
+    clean = [r.doc_id for r in contamination.drop_contaminated(docs, benchmark).collect()]
+    assert sorted(clean) == sorted(({*texts} | {50, 51}) - {i for i, _ in expected})
+
+
+def test_mix_equals_a_plain_walk_through_each_source(spark):
+    rnd = random.Random(6)
+    rows = [(i, " ".join(["w"] * rnd.randint(0, 30)), "a" if i % 3 else rnd.choice(["b", None])) for i in range(700)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = {r.doc.doc_id: r for r in mixing.mix_sources(docs, ["doc_id", "source"], ((5.0,), (2.0,), (1.0,))).collect()}
+    order = {r.doc_id: r.h for r in docs.select("doc_id", F.xxhash64("doc_id", "text").alias("h")).collect()}
+    assert len(mixed) == len(rows)
+    for source in ("a", "b", None):
+        line = sorted((i for i, _, s in rows if s == source), key=order.get)
+        whole = sum(mixed[i].size for i in line)
+        at = 0
+        for i in line:
+            row, middle = mixed[i], at + mixed[i].size / 2
+            passes = int(row.target / whole + 1e-9)
+            copies = passes + (row.size > 0 and middle <= row.target - passes * whole)
+            assert (row.source_size, row.copies, row.taken) == (whole, copies, copies * row.size)
+            assert row.positions == pytest.approx([min(1.0, (n * whole + middle) / row.target) for n in range(copies)])
+            at += row.size
+
+
+def test_near_duplicates_without_an_id_or_with_a_repeated_one(spark):
+    docs = spark.createDataFrame([(None, "a b c d"), (None, "a b c d"), (1, "e f g h"), (1, "e f g h"), (1, "i j k l"), (0, "e f g h")],
+                                 "doc_id long, text string")
+    kept = simhash.drop_near_duplicates(docs).collect()
+    assert sorted(map(tuple, kept), key=str) == [(0, "e f g h"), (1, "i j k l"), (None, "a b c d")]
