@@ -226,7 +226,8 @@ def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column
     """
     marks = stored(fingerprints(docs, id_column, text_column, shingle), "fingerprints")
     chosen = near_duplicates(marks, max_bits).where(F.col("id").eqNullSafe(F.col("component")))
-    chosen = chosen.groupBy("root", "id").agg(F.min("fp").alias("fp")).select(F.xxhash64("id", "fp").alias("mark"))
+    name = F.coalesce(F.concat(F.lit("="), F.col("id").cast("string")), F.lit("")).alias("name")
+    chosen = chosen.groupBy("root", "id").agg(F.min("fp").alias("fp")).select(name, "fp")
     names = docs.columns
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -237,5 +238,4 @@ def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column
 
     rows = docs.select(F.struct(*(docs[c] for c in names)).alias("doc"), F.col(id_column).alias("id"))
     marked = rows.mapInArrow(convert, T.StructType([*rows.schema.fields, T.StructField("fp", T.LongType())]))
-    marked = marked.select("doc", F.xxhash64("id", "fp").alias("mark"))
-    return marked.join(chosen, "mark", "left_semi").dropDuplicates(["mark"]).select("doc.*")
+    return marked.select("doc", name, "fp").join(chosen, ["name", "fp"], "left_semi").dropDuplicates(["name", "fp"]).select("doc.*")
