@@ -104,10 +104,14 @@ def tpm_expression(cohort: DataFrame) -> DataFrame:
 
 
 def outlier_samples(cohort: DataFrame) -> DataFrame:
-    """Samples whose gene count, mean, median or share of zeros lies outside the box-plot fences of their study."""
+    """Samples whose gene count, mean, median or share of zeros lies outside the box-plot fences of their study.
+
+    The metrics, one row per sample, are checkpointed: a mean computed again can
+    differ in its last digits, and exact quantiles read their values several times.
+    """
     keys = [*SAMPLE, "response_label"]
-    metrics = sample_metrics(cohort, keys, F.count_distinct("gene_id")).select(*keys, *[F.col(m).cast("double").alias(m) for m in METRICS])
-    values = metrics.unpivot(keys, METRICS, "metric", "value").persist()
+    metrics = sample_metrics(cohort, keys, F.count_distinct("gene_id")).select(*keys, *[F.col(m).cast("double").alias(m) for m in METRICS]).checkpoint()
+    values = metrics.unpivot(keys, METRICS, "metric", "value")
     quartiles = exact_quantiles(values, ["dataset_accession", "metric"], "value", [0.25, 0.75])
     spread = (F.col("_q")[1] - F.col("_q")[0]) * WHISKER_SPAN
     fences = quartiles.select("dataset_accession", "metric", (F.col("_q")[0] - spread).alias("lower_limit"), (F.col("_q")[1] + spread).alias("upper_limit"))
