@@ -102,6 +102,15 @@ def test_topk_equals_brute_force_with_ties(spark):
     assert len(found) == 30
 
 
+def test_topk_broadcasts_no_matrices(spark, capsys):
+    table = spark.range(300).select("id", F.array(F.col("id") % 7.0, F.lit(1.0)).alias("vector"))
+    found = topk.exact_topk(table.where("id % 50 = 0"), table, 5, shard_rows=20)
+    assert len(found.collect()) == 30
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_benchmark_items_are_found_word_for_word(spark):
     rnd = random.Random(2)
     filler = lambda n: " ".join(f"w{rnd.randrange(5000)}" for _ in range(n))
