@@ -119,6 +119,21 @@ def broadcast_headers(rules: DataFrame, cells: DataFrame) -> DataFrame:
     )
 
 
+def headers_of_keys(headers: DataFrame, keys: DataFrame) -> DataFrame:
+    """The file headers with only those sample columns whose study and key are in ``keys``; files without any are left out."""
+    columns = headers.select("accession", "source_file", "gene_col", "has_rows", F.explode("sample_cols").alias("column"))
+    wanted = keys.select(F.col("dataset_accession").alias("accession"), F.col("expression_sample_key").alias("_key"))
+    kept = columns.withColumn("_key", F.col("column.key")).join(wanted, ["accession", "_key"], "left_semi")
+    per_file = kept.groupBy("accession", "source_file", "gene_col", "has_rows").agg(F.array_sort(F.collect_list("column")).alias("sample_cols"))
+    return broadcast_if_small(per_file, MAX_BROADCAST_HEADER_CELLS, F.size("sample_cols") + F.lit(1))
+
+
+def cells_of_headers(cells: DataFrame, headers: DataFrame) -> DataFrame:
+    """The cells in the gene columns and sample columns of ``headers``, so that no others are shuffled."""
+    columns = headers.select("accession", "source_file", F.explode(F.concat(F.array("gene_col"), F.col("sample_cols.col_idx"))).alias("col_idx"))
+    return cells.join(broadcast_if_small(columns, MAX_BROADCAST_HEADER_CELLS), ["accession", "source_file", "col_idx"], "left_semi")
+
+
 def matrix_rows(rules: DataFrame, cells: DataFrame) -> DataFrame:
     """Data rows of the configured sheets, each with its cells in a map by column.
 

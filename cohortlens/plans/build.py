@@ -118,12 +118,19 @@ class CohortBuild:
         """One row per study, cached."""
         return self._kept(co.validate_join_keys(self.prepared, self.matrix_keys))
 
+    @cached_property
+    def cohort_rows(self) -> DataFrame:
+        """The baseline cohort for a single reader, not cached. Only the matrix columns of its samples are unpivoted."""
+        headers = mx.headers_of_keys(self.headers, co.cohort_metadata(self.prepared, self.validation))
+        long = mx.long_cells(self.rules, mx.cells_of_headers(self.workbook_cells, headers), headers)
+        return co.baseline_cohort(long.select(*mx.LONG_COLUMNS), self.prepared, self.validation)
+
     @cached_property
     def cohort(self) -> DataFrame:
         """The baseline cohort, cached: the analysis queries read it in several jobs
         (top-k lists, range bounds, statistics), and recomputing it would repeat
         the unpivot each time. Lost cache blocks are recomputed from lineage."""
-        return self._kept(co.baseline_cohort(self.long, self.prepared, self.validation))
+        return self._kept(self.cohort_rows)
 
     @cached_property
     def flagged(self) -> DataFrame:

@@ -261,7 +261,7 @@ def run_cohort_as_of(spark: SparkSession, data_dir: str, as_of: dt.datetime, out
     """The cohort from what had been fetched and loaded by ``as_of``, written as a table and read back."""
     raw = read_inputs(spark, data_dir)
     then = RawInputs(raw.registry, raw.soft_records.where(F.col("fetched_at") <= F.lit(as_of)), raw.workbook_cells.where(F.col("loaded_at") <= F.lit(as_of)))
-    cohort = CohortBuild(then).cohort
+    cohort = CohortBuild(then).cohort_rows
     path = f"{output_dir or output_path(spark, 'as-of', data_dir)}/{EARLIER_COHORT}"
     write_parquet(cohort, path)
     return spark.read.schema(cohort.schema).parquet(path)
@@ -269,4 +269,4 @@ def run_cohort_as_of(spark: SparkSession, data_dir: str, as_of: dt.datetime, out
 
 def cohort_changes(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Samples whose cohort rows have changed since ``as_of``, after writing the cohort of that time."""
-    return mb.cohort_changes(run_cohort_as_of(spark, data_dir, as_of), CohortBuild.from_dir(spark, data_dir).cohort)
+    return mb.cohort_changes(run_cohort_as_of(spark, data_dir, as_of), CohortBuild.from_dir(spark, data_dir).cohort_rows)

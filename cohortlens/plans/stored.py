@@ -40,9 +40,13 @@ class StoredCohort(CohortBuild):
         pass
 
     @cached_property
-    def cohort(self) -> DataFrame:
+    def cohort_rows(self) -> DataFrame:
         return self.table.select(*co.COHORT_COLUMNS)
 
+    @cached_property
+    def cohort(self) -> DataFrame:
+        return self.cohort_rows
+
     @cached_property
     def logged(self) -> DataFrame:
         """The stored log2 rows: those with a gene and a sample."""
