@@ -207,7 +207,7 @@ def response_counts(spark: SparkSession, data_dir: str | CohortBuild) -> DataFra
 
 
 def study_response_counts(spark: SparkSession, data_dir: str | CohortBuild) -> DataFrame:
-    return sm.study_response_counts(_build(spark, data_dir).cohort)
+    return sm.study_response_counts(_build(spark, data_dir).cohort_rows)
 
 
 def sample_summary(spark: SparkSession, data_dir: str | CohortBuild) -> DataFrame:
