@@ -1,8 +1,11 @@
 """Packing, tokenizer alignment and the prefix trie against brute force. All texts and turns are made up for the tests."""
 
 import hashlib
+import os
 import random
 import re
+import subprocess
+import sys
 import zlib
 from collections import Counter, defaultdict
 
@@ -118,6 +121,21 @@ def test_alignment_equals_brute_force(docs, texts, monkeypatch):
     assert sorted(map(tuple, found.select("id", "n_a", "n_b", "n_groups", "n_links", "groups", "n_best", "count_sum").collect()), key=str) == sorted(expected, key=str)
 
 
+def test_tokenizers_keep_to_the_thread_of_their_task():
+    """In a process of its own, since a tokenizer's threads stay once they are started."""
+    code = """if True:
+        import os
+        from cohortlens.llm.alignment import Aligner
+        from cohortlens.llm.tokens import kept_in_worker, vocabulary
+        aligner = kept_in_worker(Aligner, vocabulary("byte_bpe_50k.json"), vocabulary("piece_bpe_32k.model"))
+        before = len(os.listdir("/proc/self/task"))
+        list(aligner.documents([" ".join(f"word{i}" for i in range(5000))]))
+        print(len(os.listdir("/proc/self/task")) - before)
+    """
+    env = {k: v for k, v in os.environ.items() if k != "TOKENIZERS_PARALLELISM"} | {"PYTHONPATH": os.pathsep.join(sys.path)}
+    assert subprocess.run([sys.executable, "-c", code], env=env, capture_output=True, text=True, check=True).stdout.strip() == "0"
+
+
 def test_alignment_of_an_empty_table(docs):
     assert alignment.align_tokenizers(docs.where("false"), vocabulary("byte_bpe_50k.json"), vocabulary("piece_bpe_32k.model")).count() == 0
 
