@@ -1,5 +1,7 @@
 """The jobs that write files, on the hand-sized study: contents, overwriting, and nothing written on failure."""
 
+from collections import Counter
+
 import pytest
 
 from cohortlens.operators import cohort as co
@@ -52,6 +54,12 @@ def test_a_build_writes_all_outputs_and_a_second_one_replaces_them(spark, store,
     assert spark.read.parquet(f"{out}/{jobs.EXPRESSION_LONG}").count() == 16
 
 
+@pytest.mark.parametrize("job", [jobs.build_baseline_dataset, jobs.build_all_baselines, jobs.cohort_changes])
+def test_returned_rows_outlive_a_second_run(spark, study, job):
+    first, second = job(spark, study), job(spark, study)
+    assert Counter(first.collect()) == Counter(second.collect())
+
+
 def test_a_failing_build_writes_nothing(spark, store, study, tmp_path):
     out = tmp_path / "out"
     with pytest.raises(rg.UnknownStudyError):
