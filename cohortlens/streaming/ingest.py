@@ -5,7 +5,8 @@ decoded workbook cells, each a folder of Parquet files), unions them into one
 envelope and hands every micro-batch to ``foreachBatch``, which only works on
 what has arrived:
 
-1. the batch's rows land in two landing tables;
+1. the batch's rows land in two landing tables, from where they are then read:
+   a task so reads file splits of bounded size, however large the batch is;
 2. its records are parsed and added to the sample versions;
 3. the workbooks it touched are brought into long form, and their headers and
    long rows are added. A workbook that arrives in several batches is made anew
@@ -138,6 +139,18 @@ def _read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataF
         return spark.createDataFrame([], full)
 
 
+def _landed(spark: SparkSession, paths: IngestPaths, kind: str, schema: T.StructType, batch_id: int) -> DataFrame:
+    """One batch's rows of a landing table; only the files of that batch are listed and read."""
+    full, path = T.StructType([*schema.fields, T.StructField(BATCH, T.LongType())]), paths.landing(kind)
+    try:
+        rows = spark.read.schema(full).option("basePath", path).parquet(f"{path}/accession=*/{BATCH}={batch_id}")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+    return rows.select(*schema.names)
+
+
 def _table(spark: SparkSession, paths: IngestPaths, name: str) -> DataFrame:
     return _read_batches(spark, paths.table(name), T.StructType.fromDDL(TABLES[name]))
 
@@ -156,10 +169,9 @@ def _whole_workbooks(spark: SparkSession, paths: IngestPaths, cells: DataFrame,
 def process_batch(spark: SparkSession, registry: DataFrame, paths: IngestPaths, outputs: list[str],
                   batch: DataFrame, batch_id: int) -> None:
     """Add one micro-batch to the tables that ``outputs`` are read from."""
-    batch = batch.persist()
-    records, cells = (batch.where(F.col("kind") == kind).select(f"{kind}.*") for kind in (RECORDS, CELLS))
-    _write_batch(records, paths.landing(RECORDS), "accession", batch_id)
-    _write_batch(cells, paths.landing(CELLS), "accession", batch_id)
+    for kind in (RECORDS, CELLS):
+        _write_batch(batch.where(F.col("kind") == kind).select(f"{kind}.*"), paths.landing(kind), "accession", batch_id)
+    records, cells = (_landed(spark, paths, kind, schema, batch_id) for kind, schema in ((RECORDS, RECORD_SCHEMA), (CELLS, CELL_SCHEMA)))
     rules = registry_rules(registry).persist()
     _write_batch(md.parsed_versions(rules, records).select(*md.CURRENT_COLUMNS), paths.table(VERSIONS), STUDY, batch_id)
     if set(outputs) & {COHORT, STUDY_QC}:
@@ -173,7 +185,6 @@ def process_batch(spark: SparkSession, registry: DataFrame, paths: IngestPaths,
         headers.unpersist()
         touched.unpersist()
     rules.unpersist()
-    batch.unpersist()
 
 
 def start_ingest(

@@ -123,3 +123,23 @@ def test_a_small_batch_reads_no_history_and_a_split_workbook_is_made_whole(spark
     assert sorted(map(tuple, ingest.published_cohort(spark, state).collect())) == sorted(map(tuple, after.cohort.collect()))
     qc = ingest.published_study_qc(spark, state, registry)
     assert sorted(map(tuple, qc.collect())) == sorted(map(tuple, qa.study_qc_summary(after.rules, after.prepared, after.flagged).collect()))
+
+
+def test_a_batch_is_read_from_where_it_landed_and_not_held_in_memory(spark, tmp_path, monkeypatch):
+    registry = spark.createDataFrame(registry_rows(), REGISTRY_SCHEMA)
+    records_dir, cells_dir, state = str(tmp_path / "rec"), str(tmp_path / "cells"), str(tmp_path / "state")
+    _write(spark, record_rows(), RECORD_SCHEMA, records_dir)
+    _write(spark, cell_rows(), CELL_SCHEMA, cells_dir)
+    held, frame = [], type(registry)
+    original = frame.persist
+
+    def noted(df, *args):
+        held.extend(df.columns)
+        return original(df, *args)
+
+    monkeypatch.setattr(frame, "persist", noted)
+    ingest.run_ingest(spark, registry, state, records_dir, cells_dir, ["cohort", "study_qc"])
+    assert held and not {"records", "cells", "body", "num_value"} & set(held)
+    monkeypatch.undo()
+    expected = _expected_metadata(spark, record_rows()).cohort
+    assert sorted(map(tuple, ingest.published_cohort(spark, state).collect())) == sorted(map(tuple, expected.collect()))
