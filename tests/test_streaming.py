@@ -143,3 +143,14 @@ def test_a_batch_is_read_from_where_it_landed_and_not_held_in_memory(spark, tmp_
     monkeypatch.undo()
     expected = _expected_metadata(spark, record_rows()).cohort
     assert sorted(map(tuple, ingest.published_cohort(spark, state).collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_only_the_rows_of_one_batch_are_read_back(spark, tmp_path):
+    paths, cells = ingest.IngestPaths(str(tmp_path / "state")), cell_rows()
+    batches = [spark.createDataFrame(part, CELL_SCHEMA) for part in (cells[::2], cells[1::2])]
+    for batch_id, batch in enumerate(batches):
+        ingest._write_batch(batch, paths.landing(ingest.CELLS), "accession", batch_id)
+    for batch_id, batch in enumerate([*batches, batches[0].limit(0)]):
+        found = ingest._landed(spark, paths, ingest.CELLS, ingest.CELL_SCHEMA, batch_id)
+        assert sorted(map(str, found.collect())) == sorted(map(str, batch.select(*found.columns).collect()))
+    assert ingest._landed(spark, paths, ingest.RECORDS, ingest.RECORD_SCHEMA, 0).isEmpty()
