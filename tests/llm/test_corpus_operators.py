@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -295,3 +296,18 @@ def test_empty_tables_give_empty_results(spark):
     assert quality.score_quality(docs, quality.fit_quality(docs, labels), ["doc_id"]).isEmpty()
     vectors = spark.createDataFrame([], "id long, vector array<double>")
     assert topk.exact_topk(vectors, vectors).isEmpty()
+
+
+def test_ngram_answers_take_little_room():
+    """A filter's part answers with a small number for each key, which compresses to less than a byte."""
+    rnd = np.random.default_rng(5)
+    keys = np.unique(rnd.integers(0, 1 << 32, 40_000, dtype=np.uint64)).astype(np.uint32)
+    counts = np.floor(rnd.pareto(0.7, len(keys)) + 1)
+    bits = ngram_filter.filter_part(keys.astype(np.uint64), counts, 1.0).tobytes()
+    rows = [(None, 0, bits), (7, 0, ngram_filter.squeezed_keys(keys))]
+    batch = pa.RecordBatch.from_pylist([dict(zip(("run", "part", "data"), r)) for r in rows],
+                                       pa.schema([("run", pa.int64()), ("part", pa.int64()), ("data", pa.binary())]))
+    answer, = (a.as_py() for b in ngram_filter._answered(iter([batch])) for a in b.column("data"))
+    assert len(answer) < 0.75 * len(keys)
+    found = ngram_filter.level_counts(ngram_filter.unsqueezed(answer).astype(float), 1.0)
+    assert np.mean(np.abs(found / counts - 1) < 0.25) > 0.9
